@@ -107,3 +107,28 @@ def explode_positions(df: DataFrame, limit_col: str, position_col: str = "positi
     hi = F.least(limit.cast("bigint"), (F.col("_rl_chunk") + 1) * chunk)
     return (starts.withColumn(position_col, F.explode(F.sequence(lo, hi)))
             .drop("_rl_chunk"))
+
+
+def running_sum(df: DataFrame, order: Sequence[Column | str], value_col: str,
+                out_col: str = "running_total", partitions: int | None = None) -> DataFrame:
+    """Add the running sum of ``value_col`` in a total order, without one partition.
+
+    Same scheme as ``global_positions``: range partitions, per-partition
+    totals, and offsets from the partitions before.
+    """
+    order_cols = _order_columns(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(n, *order_cols).withColumn("_rl_part", F.spark_partition_id()))
+    totals = ranged.groupBy("_rl_part").agg(F.sum(value_col).alias("_rl_total"))
+    offsets = totals.select(
+        "_rl_part",
+        F.coalesce(F.sum("_rl_total").over(
+            Window.orderBy("_rl_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_rl_offset"))
+    local = ranged.withColumn("_rl_local", F.sum(value_col).over(
+        Window.partitionBy("_rl_part").orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (local.join(F.broadcast(offsets), "_rl_part")
+            .withColumn(out_col, F.col("_rl_offset") + F.col("_rl_local"))
+            .drop("_rl_part", "_rl_offset", "_rl_local"))
