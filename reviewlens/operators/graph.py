@@ -37,22 +37,32 @@ def reviewer_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.select("product_id", "user_id").distinct()
 
 
-def co_review_edges(reviews: DataFrame, chunk: int = CO_REVIEW_CHUNK) -> DataFrame:
-    """One (src, dst) edge per direction between different users sharing a product."""
-    pairs = reviewer_pairs(reviews)
-    chunks = (pairs.groupBy("product_id")
+def pair_reviewers(left: DataFrame, right: DataFrame, chunk: int = CO_REVIEW_CHUNK) -> DataFrame:
+    """(src, dst) for every left pair and right pair of one product with different users.
+
+    Both inputs are distinct (product_id, user_id) pairs.  Products are split
+    into chunks of at most ``chunk`` left reviewers, so a hot product is
+    joined by many tasks.
+    """
+    chunks = (left.groupBy("product_id")
               .agg(F.count(F.lit(1)).alias("_n"))
               .select("product_id",
                       F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk)).cast("int").alias("_chunks")))
-    sized = pairs.join(chunks, "product_id")
-    left = sized.select("product_id", F.col("user_id").alias("src"),
-                        F.pmod(F.xxhash64("user_id"), F.col("_chunks")).cast("int").alias("_chunk"))
-    right = sized.select("product_id", F.col("user_id").alias("dst"),
-                         F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
-    return (left.join(right, ["product_id", "_chunk"])
+    lhs = left.join(chunks, "product_id").select(
+        "product_id", F.col("user_id").alias("src"),
+        F.pmod(F.xxhash64("user_id"), F.col("_chunks")).cast("int").alias("_chunk"))
+    rhs = right.join(chunks, "product_id").select(
+        "product_id", F.col("user_id").alias("dst"),
+        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
+    return (lhs.join(rhs, ["product_id", "_chunk"])
             .filter(F.col("src") != F.col("dst"))
-            .select("src", "dst")
-            .distinct())
+            .select("src", "dst"))
+
+
+def co_review_edges(reviews: DataFrame, chunk: int = CO_REVIEW_CHUNK) -> DataFrame:
+    """One (src, dst) edge per direction between different users sharing a product."""
+    pairs = reviewer_pairs(reviews)
+    return pair_reviewers(pairs, pairs, chunk).distinct()
 
 
 def co_reviewer_degree(reviews: DataFrame, edges: DataFrame | None = None) -> DataFrame:
