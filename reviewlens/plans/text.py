@@ -60,3 +60,8 @@ def top_words_in_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full token counts of review texts for every product."""
     return ops.word_counts_per_product(reviews(spark, data_dir))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent tokens with approximate counts from bounded per-task summaries."""
+    return ops.approx_top_words(reviews(spark, data_dir), TOP_WORDS_K)

@@ -51,3 +51,20 @@ def test_counts_keep_empty_tokens(spark):
            for r in ops.word_counts_per_product(df).collect()}
     assert per[("P1", "good")] == (2, 2) and per[("P1", "")] == (1, 1) and per[("P10", "")] == (2, 2)
     assert ops.top_words_in_top_products(df, 0, 5).count() == 0
+
+
+@pytest.mark.parametrize("counters", [2000, 150])
+def test_approx_top_words_error_bounds(spark, sf_medium, counters):
+    reviews = jobs.reviews(spark, sf_medium).repartition(6)
+    exact = {r.word: r.word_count for r in ops.word_counts(reviews).collect()}
+    total = sum(exact.values())
+    k = 100
+    got = ops.approx_top_words(reviews, k, counters).collect()
+    bound = total / (counters + 1)
+    assert len(got) == min(k, len(exact))
+    assert all(abs(r.word_count - exact[r.word]) <= bound for r in got)
+    kth = sorted(exact.values(), reverse=True)[k - 1]
+    listed = {r.word for r in got}
+    assert all(w in listed for w, f in exact.items() if f > kth + 2 * bound)
+    order = [(-r.word_count, r.word) for r in got]
+    assert order == sorted(order)
