@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import round5
 from reviewlens.operators.ranking import top_k
-from reviewlens.session import reliable_checkpoint
+from reviewlens.session import reliable_checkpoint, session_conf
 
 CO_REVIEW_CHUNK = 2000
 PAGERANK_ITERATIONS = 100
 DAMPING = 0.85
 CHECKPOINT_EVERY = 10
+EDGES_PER_PARTITION = 5_000_000
 HLL_LG_K = 14
 
 
@@ -83,24 +84,44 @@ def pagerank(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping: f
     r(v) = (1 - d) + d * Σ r(u) / outdeg(u) over edges u -> v for vertices that
     receive from a ranked vertex.  Vertices that receive nothing drop out, as
     do sinks' contributions.  Returns (user_id, pagerank).
+
+    Edges, with their source's out-degree, are hash-partitioned by source
+    once and checkpointed; ranks are kept hash-partitioned on the vertex with
+    the same partition count, so each iteration is a co-partitioned hash join
+    and a single shuffle of per-vertex partial sums.  The edges never move
+    again.  Adaptive re-planning is paused inside the loop because coalescing
+    the rank shuffle would break that co-partitioning.
     """
+    spark = edges.sparkSession
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Edges are materialised once, with out-degree attached, partitioned by src.
-    weighted = reliable_checkpoint(links.join(out_degree, "src").repartition("src"))
-    ranks = out_degree.select(F.col("src").alias("user_id"), F.lit(1.0).alias("pagerank"))
-    ranks = reliable_checkpoint(ranks)
-    for i in range(1, iterations + 1):
-        contributions = weighted.join(ranks, weighted.src == ranks.user_id).select(
-            "dst", (F.col("pagerank") / F.col("deg")).alias("c"))
-        ranks = contributions.groupBy("dst").agg(
-            (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("pagerank")
-        ).withColumnRenamed("dst", "user_id")
-        if i % checkpoint_every == 0 or i == iterations:
-            ranks = reliable_checkpoint(ranks)
+    weighted = links.join(out_degree, "src")
+    sized = reliable_checkpoint(weighted)
+    parts = loop_partitions(sized.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false",
+                              "spark.sql.shuffle.partitions": str(parts)}):
+        placed = reliable_checkpoint(sized.repartition(parts, "src"))
+        ranks = reliable_checkpoint(
+            sized.select(F.col("src").alias("user_id")).distinct()
+            .withColumn("pagerank", F.lit(1.0)).repartition(parts, "user_id"))
+        for i in range(1, iterations + 1):
+            current = ranks.hint("shuffle_hash")
+            contributions = placed.join(current, placed.src == current.user_id).select(
+                "dst", (F.col("pagerank") / F.col("deg")).alias("c"))
+            ranks = contributions.groupBy("dst").agg(
+                (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("pagerank")
+            ).withColumnRenamed("dst", "user_id")
+            if i % checkpoint_every == 0 or i == iterations:
+                ranks = reliable_checkpoint(ranks)
     return ranks
 
 
+def loop_partitions(n_edges: int, shuffle_partitions: int) -> int:
+    """Partitions for the PageRank loop: the session's shuffle partitions, or
+    more when that would put over EDGES_PER_PARTITION edges in one."""
+    return max(1, shuffle_partitions, -(-n_edges // EDGES_PER_PARTITION))
+
+
 def top_by_pagerank(ranks: DataFrame, k: int = 100) -> DataFrame:
     """The k vertices with the greatest rounded rank, ties by id; rank kept unrounded."""
     keyed = ranks.withColumn("_rounded", round5("pagerank"))

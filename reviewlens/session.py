@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,22 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Temporarily apply SQL settings, restoring the previous values afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def output_root(spark: SparkSession) -> str:
     """Base folder for written results: ``spark.reviewlens.output.dir`` or a
     sub-folder of the checkpoint folder."""
@@ -97,6 +114,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = [
-    "build_session", "checkpoint_dir", "reliable_checkpoint", "output_root",
+    "build_session", "checkpoint_dir", "reliable_checkpoint", "session_conf", "output_root",
     "run_folder", "local_path", "path_exists",
 ]
