@@ -89,10 +89,10 @@ def _product_stats(reviews: DataFrame) -> DataFrame:
 
 
 def _positions_join(commands: DataFrame, limit: F.Column, ranked: DataFrame,
-                    keys: list[str]) -> DataFrame:
+                    keys: list[str], max_limit: int) -> DataFrame:
     """Result lines of top-k commands: positions 1..limit joined to a ranked table."""
     limited = commands.withColumn("_limit", F.greatest(F.lit(0), limit))
-    return (explode_positions(limited, "_limit", "position_k")
+    return (explode_positions(limited, "_limit", "position_k", max_limit=max_limit)
             .join(ranked, keys + ["position_k"])
             .select("request_id", "position", F.col("position_k").alias("idx"), "line"))
 
@@ -151,24 +151,24 @@ def evaluate_commands(valid: DataFrame, reviews: DataFrame) -> DataFrame:
         cmds = of("getTopKMoviesAverage")
         ranked, n = ranked_lines(averages, by_avg, k_max(cmds), F.format_string(
             "Movie{productId='%s', score=%s}", "product_id", _fmt(F.col("avg_score"))))
-        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, []))
+        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "reviewCountPerMovieTopKMovies" in verbs:
         cmds = of("reviewCountPerMovieTopKMovies")
         ranked, n = ranked_lines(stats, by_count, k_max(cmds), F.format_string(
             "Movie product id = [%s], reviews count [%d].", "product_id", "review_count"))
-        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, []))
+        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "moviesReviewWordsCount" in verbs:
         cmds = of("moviesReviewWordsCount")
         ranked, n = ranked_lines(word_counts(reviews), by_word_count(), k_max(cmds), F.format_string(
             "Word = [%s], number of occurrences [%d].", "word", "word_count"))
-        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, []))
+        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "topKHelpfullUsers" in verbs:
         cmds = of("topKHelpfullUsers")
         ranked, n = ranked_lines(user_helpfulness(reviews), [F.desc("helpfulness"), F.asc("user_id")],
                                  k_max(cmds), F.format_string(
                                      "User id = [%s], helpfulness [%s].", "user_id",
                                      _fmt(F.col("helpfulness"))))
-        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, []))
+        pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "mostPopularMovieReviewedByKUsers" in verbs:
         pieces.append(_min_reviews_lines(of("mostPopularMovieReviewedByKUsers"), averages))
     if "topYMoviesReviewTopXWordsCount" in verbs:
@@ -249,7 +249,7 @@ def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFram
     n_products = products.count()
     ys = (cmds.filter((F.col("y") > 0) & (F.col("x") > 0)).select("y").distinct()
           .withColumn("lim", F.least(F.col("y"), F.lit(n_products))))
-    chosen = (explode_positions(ys, "lim", "ppos")
+    chosen = (explode_positions(ys, "lim", "ppos", max_limit=n_products)
               .join(products.select("ppos", "product_id"), "ppos").select("y", "product_id"))
     per_product = (reviews.filter(F.col("text").isNotNull())
                    .select("product_id", F.explode(tokens("text")).alias("word"))
@@ -265,7 +265,8 @@ def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFram
                 .alias("line")))
     ranked = reliable_checkpoint(ranked)
     limited = cmds.withColumn("_lim", F.when((F.col("y") > 0), F.col("x")).otherwise(F.lit(0)))
-    return _positions_join(limited, F.col("_lim"), ranked, ["y"])
+    return _positions_join(limited, F.least(F.col("_lim"), F.lit(max(x_max, 0))), ranked, ["y"],
+                           max(x_max, 0))
 
 
 def number_report_lines(lines: DataFrame) -> DataFrame:

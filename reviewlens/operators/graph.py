@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import round5
 from reviewlens.operators.ranking import top_k
+from reviewlens.operators.recommend import dense_index
 from reviewlens.session import reliable_checkpoint, session_conf
 
 CO_REVIEW_CHUNK = 2000
@@ -30,6 +31,7 @@ PAGERANK_ITERATIONS = 100
 DAMPING = 0.85
 CHECKPOINT_EVERY = 10
 EDGES_PER_PARTITION = 5_000_000
+ADJACENCY_CHUNK = 50_000
 HLL_LG_K = 14
 
 
@@ -76,46 +78,85 @@ def co_reviewer_degree(reviews: DataFrame, edges: DataFrame | None = None) -> Da
                     F.coalesce(F.col("co_reviewers"), F.lit(0)).cast("bigint").alias("co_reviewers")))
 
 
+def vertex_ids(users: DataFrame, column: str = "user_id") -> DataFrame:
+    """(user_id, vid): dense int ids for the distinct values of ``column``."""
+    return reliable_checkpoint(dense_index(users.select(F.col(column).alias("user_id")), "user_id", "vid"))
+
+
 def pagerank(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping: float = DAMPING,
              checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Unnormalised fixed-iteration PageRank of a directed edge list.
+    """Unnormalised fixed-iteration PageRank of a directed edge list (src, dst strings).
 
     Every vertex with an out-edge starts at 1.0; each iteration sets
     r(v) = (1 - d) + d * Σ r(u) / outdeg(u) over edges u -> v for vertices that
     receive from a ranked vertex.  Vertices that receive nothing drop out, as
     do sinks' contributions.  Returns (user_id, pagerank).
-
-    Edges, with their source's out-degree, are hash-partitioned by source
-    once and checkpointed; ranks are kept hash-partitioned on the vertex with
-    the same partition count, so each iteration is a co-partitioned hash join
-    and a single shuffle of per-vertex partial sums.  The edges never move
-    again.  Adaptive re-planning is paused inside the loop because coalescing
-    the rank shuffle would break that co-partitioning.
     """
-    spark = edges.sparkSession
     links = edges.select("src", "dst").distinct()
-    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = links.join(out_degree, "src")
-    sized = reliable_checkpoint(weighted)
-    parts = loop_partitions(sized.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ids = vertex_ids(links.select(F.col("src").alias("user_id"))
+                     .unionByName(links.select(F.col("dst").alias("user_id"))))
+    src_ids = ids.select(F.col("user_id").alias("src"), F.col("vid").alias("src_vid"))
+    dst_ids = ids.select(F.col("user_id").alias("dst"), F.col("vid").alias("dst_vid"))
+    indexed = (links.join(src_ids, "src").join(dst_ids, "dst")
+               .select(F.col("src_vid").alias("src"), F.col("dst_vid").alias("dst")))
+    ranks = pagerank_indexed(indexed, iterations, damping, checkpoint_every)
+    return ranks.join(ids, "vid").select("user_id", "pagerank")
+
+
+def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping: float = DAMPING,
+                     checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """PageRank of distinct int edges (src, dst); returns (vid, pagerank).
+
+    Edges are stored once as adjacency lists (src, out-degree, destinations),
+    a very active source split into lists of at most ADJACENCY_CHUNK ids,
+    hash-partitioned by source and checkpointed.  Ranks stay hash-partitioned
+    on the vertex with the same partition count, so every iteration is a
+    co-partitioned hash join over vertices, an explode of the lists and one
+    shuffle of per-vertex partial sums; the edges never move again.  Adaptive
+    re-planning is paused inside the loop because coalescing the rank shuffle
+    would break that co-partitioning.  Ranks are checkpointed every
+    ``checkpoint_every`` iterations, bounding the plan and any recomputation.
+    """
+    spark = edges.sparkSession
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    chunked = edges.join(degree, "src").withColumn(
+        "_chunk", F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / ADJACENCY_CHUNK)))
+    lists = reliable_checkpoint(chunked.groupBy("src", "_chunk").agg(
+        F.first("deg").alias("deg"), F.collect_list("dst").alias("dsts")))
+    n_edges = lists.agg(F.sum(F.size("dsts"))).first()[0] or 0
+    parts = loop_partitions(n_edges, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false",
                               "spark.sql.shuffle.partitions": str(parts)}):
-        placed = reliable_checkpoint(sized.repartition(parts, "src"))
+        placed = reliable_checkpoint(lists.select("src", "deg", "dsts").repartition(parts, "src"))
         ranks = reliable_checkpoint(
-            sized.select(F.col("src").alias("user_id")).distinct()
-            .withColumn("pagerank", F.lit(1.0)).repartition(parts, "user_id"))
+            degree.select(F.col("src").alias("vid"), F.lit(1.0).alias("pagerank"))
+            .repartition(parts, "vid"))
         for i in range(1, iterations + 1):
             current = ranks.hint("shuffle_hash")
-            contributions = placed.join(current, placed.src == current.user_id).select(
-                "dst", (F.col("pagerank") / F.col("deg")).alias("c"))
+            contributions = placed.join(current, placed.src == current.vid).select(
+                F.explode("dsts").alias("dst"), (F.col("pagerank") / F.col("deg")).alias("c"))
             ranks = contributions.groupBy("dst").agg(
                 (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("pagerank")
-            ).withColumnRenamed("dst", "user_id")
+            ).withColumnRenamed("dst", "vid")
             if i % checkpoint_every == 0 or i == iterations:
                 ranks = reliable_checkpoint(ranks)
     return ranks
 
 
+def co_review_pagerank(reviews: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
+    """PageRank of the co-review graph of ``reviews``: (user_id, pagerank).
+
+    Reviewers get dense int ids first, so the self-join, the edge list and
+    every iteration work on ints; names are joined back once at the end.
+    """
+    pairs = reviewer_pairs(reviews)
+    ids = vertex_ids(pairs)
+    int_pairs = pairs.join(ids, "user_id").select("product_id", F.col("vid").alias("user_id"))
+    edges = pair_reviewers(int_pairs, int_pairs).distinct()
+    ranks = pagerank_indexed(edges, iterations)
+    return ranks.join(ids, "vid").select("user_id", "pagerank")
+
+
 def loop_partitions(n_edges: int, shuffle_partitions: int) -> int:
     """Partitions for the PageRank loop: the session's shuffle partitions, or
     more when that would put over EDGES_PER_PARTITION edges in one."""

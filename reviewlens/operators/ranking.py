@@ -88,19 +88,25 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int,
 
 
 def explode_positions(df: DataFrame, limit_col: str, position_col: str = "position",
-                      chunk: int = POSITION_CHUNK) -> DataFrame:
+                      max_limit: int | None = None, chunk: int | None = None) -> DataFrame:
     """One output row per input row and position 1..limit (limit <= 0: none).
 
-    Limits above ``chunk`` are first split into chunk rows, which a round-robin
-    repartition spreads over tasks before each chunk is expanded, so a single
-    huge limit never makes one task generate all of its positions.
+    Limits above ``chunk`` are first split into chunk rows, which are
+    repartitioned over tasks before each chunk is expanded, so a single huge
+    limit never makes one task generate all of its positions.  ``max_limit``
+    (an upper bound of the limits, when the caller knows one) skips that
+    repartition when no limit can exceed a chunk.
     """
+    chunk = chunk or POSITION_CHUNK
     limit = F.col(limit_col)
     starts = df.withColumn(
         "_rl_chunk",
         F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), (limit - 1) / chunk).cast("bigint")))
     ).filter(limit > 0)
-    needs_spread = df.filter(limit > chunk).limit(1).count() > 0
+    if max_limit is None:
+        needs_spread = df.filter(limit > chunk).limit(1).count() > 0
+    else:
+        needs_spread = max_limit > chunk
     if needs_spread:
         starts = starts.repartition("_rl_chunk", *[c for c in df.columns if c != limit_col][:1])
     lo = F.col("_rl_chunk") * chunk + 1

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import (
+    epoch_day,
     helpful_votes,
     helpfulness_parses,
     round5,
@@ -182,3 +183,23 @@ def repeated_review_pairs(reviews: DataFrame) -> DataFrame:
             .select("product_id", "user_id", "rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"),
                     "distinct_scores"))
+
+
+def review_volume_by_month(reviews: DataFrame) -> DataFrame:
+    """Per UTC month of review_time: rows, distinct reviewers, scored rows and rounded mean."""
+    month = F.trunc(F.date_from_unix_date(epoch_day("review_time")), "month")
+    return (reviews.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("user_id").alias("reviewers"),
+        F.count("score").alias("scored"),
+        round5(F.avg("score")).alias("avg_score")))
+
+
+STAR_VALUES = (1.0, 2.0, 3.0, 4.0, 5.0)
+
+
+def product_score_histogram(reviews: DataFrame) -> DataFrame:
+    """Per product: scored rows and the number of rows at each star value 1 to 5."""
+    return reviews.groupBy("product_id").agg(
+        F.count("score").alias("scored"),
+        *[F.count(F.when(F.col("score") == s, 1)).alias(f"stars_{int(s)}") for s in STAR_VALUES])

@@ -92,7 +92,7 @@ def ranked_unseen_shared_score(users: DataFrame, train: DataFrame, scores: DataF
     seen_count = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("s"))
     reach = F.lit(size) if n is None else F.least(F.lit(size), F.lit(n) + F.coalesce("s", F.lit(0)))
     limits = users.join(seen_count, "user_id", "left").select("user_id", reach.alias("lim"))
-    positions = explode_positions(limits, "lim", "g")
+    positions = explode_positions(limits, "lim", "g", max_limit=size)
     unseen = positions.join(seen.select("user_id", "g"), ["user_id", "g"], "left_anti")
     ordered = unseen.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("g")))
     if n is not None:

@@ -202,3 +202,29 @@ def malformed_helpfulness_values(spark: SparkSession, data_dir: str) -> DataFram
 def repeated_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewer/product pairs with more than one review row."""
     return ops.repeated_review_pairs(reviews(spark, data_dir))
+
+
+REVIEW_VOLUME_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', CAST(to_timestamp(review_time) AS DATE)) AS DATE) AS month,
+       count(*) AS reviews, count(DISTINCT user_id) AS reviewers, count(score) AS scored,
+       {ROUND5.format(x='avg(score)')} AS avg_score
+FROM reviews GROUP BY 1
+"""
+
+PRODUCT_SCORE_HISTOGRAM_SQL = """
+SELECT product_id, count(score) AS scored,
+       count(*) FILTER (WHERE score = 1.0) AS stars_1, count(*) FILTER (WHERE score = 2.0) AS stars_2,
+       count(*) FILTER (WHERE score = 3.0) AS stars_3, count(*) FILTER (WHERE score = 4.0) AS stars_4,
+       count(*) FILTER (WHERE score = 5.0) AS stars_5
+FROM reviews GROUP BY product_id
+"""
+
+
+def review_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, reviewers and mean score per UTC month: seasonality and growth."""
+    return ops.review_volume_by_month(reviews(spark, data_dir))
+
+
+def product_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how many scored rows gave each star value."""
+    return ops.product_score_histogram(reviews(spark, data_dir))

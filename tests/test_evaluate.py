@@ -90,8 +90,7 @@ def test_unseen_candidates_with_chunked_positions(spark, odd_dir):
     saved = ranking.POSITION_CHUNK
     ranking.POSITION_CHUNK = 7
     try:
-        from reviewlens.operators import recommend
-        chunked = set(map(tuple, recommend.unseen_candidates(users, train).collect()))
+        chunked = set(map(tuple, rec.unseen_candidates(users, train).collect()))
     finally:
         ranking.POSITION_CHUNK = saved
     assert whole == chunked

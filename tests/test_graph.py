@@ -72,3 +72,16 @@ def test_sketch_estimates_within_bounds(spark, sf_medium):
     estimate = ops.approx_distinct_products(reviews).first()[0]
     assert abs(estimate - n_products) <= 0.05 * n_products
     assert ops.approx_distinct_products(reviews.limit(0)).first()[0] == 0
+
+
+def test_split_adjacency_lists_give_the_same_ranks(spark, odd_dir):
+    reviews = jobs.reviews(spark, odd_dir).filter(F.col("score") == 5.0)
+    whole = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=20).collect()}
+    saved = ops.ADJACENCY_CHUNK
+    ops.ADJACENCY_CHUNK = 3
+    try:
+        split = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=20).collect()}
+    finally:
+        ops.ADJACENCY_CHUNK = saved
+    assert set(whole) == set(split) and len(whole) > 0
+    assert all(abs(whole[u] - split[u]) < 1e-9 for u in whole)

@@ -25,6 +25,8 @@ CASES = [
     (jobs.user_review_summary, jobs.USER_REVIEW_SUMMARY_SQL),
     (jobs.malformed_helpfulness_values, jobs.MALFORMED_HELPFULNESS_VALUES_SQL),
     (jobs.repeated_review_pairs, jobs.REPEATED_REVIEW_PAIRS_SQL),
+    (jobs.review_volume_by_month, jobs.REVIEW_VOLUME_BY_MONTH_SQL),
+    (jobs.product_score_histogram, jobs.PRODUCT_SCORE_HISTOGRAM_SQL),
 ]
 
 
