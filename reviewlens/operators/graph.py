@@ -1,19 +1,19 @@
 """The co-review graph and PageRank over it.
 
-Two reviewers are linked when both reviewed one product.  The graph is built
-with a self-join of distinct (product, reviewer) pairs on the product.  A
-product with many reviewers yields a quadratic number of pairs, so each
-product's reviewers are split into chunks of at most ``chunk`` reviewers:
-one side of the join is hashed into a chunk, the other side is repeated once
-per chunk, and the join key becomes (product, chunk).  A hot product's pairs
-are thereby produced by many tasks instead of one, and the edge set is the
-same for any chunk size.
-
-PageRank keeps edges flat (src, dst, out-degree) and runs each iteration as a
-join of the current ranks with the edges followed by a keyed sum.  Ranks are
-checkpointed to the shared checkpoint folder every few iterations, which
-keeps the plan small and lets a lost executor recompute at most those
-iterations.
+Two reviewers are linked when both reviewed one product.  Reviewers are
+first numbered with dense int ids, and the graph is built with a self-join of
+distinct (product, reviewer) pairs on the product.  A product with many
+reviewers yields a quadratic number of pairs, so each product's reviewers are
+split into chunks of at most ``chunk`` reviewers: one side of the join is
+hashed into a chunk, the other side is repeated once per chunk, and the join
+key becomes (product, chunk).  A hot product's pairs are thereby produced by
+many tasks instead of one, and the edge set is the same for any chunk size.
+
+PageRank stores the edges once as adjacency lists keyed by source and runs
+each iteration as a co-partitioned join of ranks with those lists and a
+keyed sum.  Ranks are checkpointed to the shared checkpoint folder every few
+iterations, which keeps the plan small and lets a lost executor recompute at
+most those iterations.
 """
 
 from __future__ import annotations
@@ -62,18 +62,34 @@ def pair_reviewers(left: DataFrame, right: DataFrame, chunk: int = CO_REVIEW_CHU
             .select("src", "dst"))
 
 
+def co_review_int_edges(reviews: DataFrame, chunk: int = CO_REVIEW_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Reviewer ids (user_id, vid) and the distinct co-review edges (src, dst) on those ids.
+
+    Reviewers are numbered first so that the self-join, whose output before
+    de-duplication is far larger than the edge set, shuffles ints, not strings.
+    """
+    pairs = reviewer_pairs(reviews)
+    ids = vertex_ids(pairs)
+    int_pairs = pairs.join(ids, "user_id").select("product_id", F.col("vid").alias("user_id"))
+    return ids, pair_reviewers(int_pairs, int_pairs, chunk).distinct()
+
+
 def co_review_edges(reviews: DataFrame, chunk: int = CO_REVIEW_CHUNK) -> DataFrame:
     """One (src, dst) edge per direction between different users sharing a product."""
-    pairs = reviewer_pairs(reviews)
-    return pair_reviewers(pairs, pairs, chunk).distinct()
+    ids, edges = co_review_int_edges(reviews, chunk)
+    src = ids.select(F.col("vid").alias("src"), F.col("user_id").alias("src_id"))
+    dst = ids.select(F.col("vid").alias("dst"), F.col("user_id").alias("dst_id"))
+    return (edges.join(src, "src").join(dst, "dst")
+            .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
 
 
-def co_reviewer_degree(reviews: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+def co_reviewer_degree(reviews: DataFrame) -> DataFrame:
     """Per user: distinct products reviewed and distinct co-reviewers (out-degree)."""
-    edges = co_review_edges(reviews) if edges is None else edges
+    ids, edges = co_review_int_edges(reviews)
     products = reviewer_pairs(reviews).groupBy("user_id").agg(F.count(F.lit(1)).alias("products"))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("co_reviewers"))
-    return (products.join(degree, products.user_id == degree.src, "left")
+    degree = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("co_reviewers"))
+              .join(ids, F.col("src") == F.col("vid")).select("user_id", "co_reviewers"))
+    return (products.join(degree, "user_id", "left")
             .select("user_id", "products",
                     F.coalesce(F.col("co_reviewers"), F.lit(0)).cast("bigint").alias("co_reviewers")))
 
@@ -124,7 +140,7 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
     lists = reliable_checkpoint(chunked.groupBy("src", "_chunk").agg(
         F.first("deg").alias("deg"), F.collect_list("dst").alias("dsts")))
     n_edges = lists.agg(F.sum(F.size("dsts"))).first()[0] or 0
-    parts = loop_partitions(n_edges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = loop_partitions(n_edges, spark.sparkContext.defaultParallelism)
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false",
                               "spark.sql.shuffle.partitions": str(parts)}):
         placed = reliable_checkpoint(lists.select("src", "deg", "dsts").repartition(parts, "src"))
@@ -146,21 +162,18 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
 def co_review_pagerank(reviews: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
     """PageRank of the co-review graph of ``reviews``: (user_id, pagerank).
 
-    Reviewers get dense int ids first, so the self-join, the edge list and
-    every iteration work on ints; names are joined back once at the end.
+    The self-join, the edge list and every iteration work on int ids; names
+    are joined back once at the end.
     """
-    pairs = reviewer_pairs(reviews)
-    ids = vertex_ids(pairs)
-    int_pairs = pairs.join(ids, "user_id").select("product_id", F.col("vid").alias("user_id"))
-    edges = pair_reviewers(int_pairs, int_pairs).distinct()
+    ids, edges = co_review_int_edges(reviews)
     ranks = pagerank_indexed(edges, iterations)
     return ranks.join(ids, "vid").select("user_id", "pagerank")
 
 
-def loop_partitions(n_edges: int, shuffle_partitions: int) -> int:
-    """Partitions for the PageRank loop: the session's shuffle partitions, or
-    more when that would put over EDGES_PER_PARTITION edges in one."""
-    return max(1, shuffle_partitions, -(-n_edges // EDGES_PER_PARTITION))
+def loop_partitions(n_edges: int, cores: int) -> int:
+    """Partitions for the PageRank loop: one per core of the cluster, or more
+    when that would put over EDGES_PER_PARTITION edges in one."""
+    return max(1, cores, -(-n_edges // EDGES_PER_PARTITION))
 
 
 def top_by_pagerank(ranks: DataFrame, k: int = 100) -> DataFrame:

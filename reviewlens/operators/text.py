@@ -49,20 +49,16 @@ def top_words_in_top_products(reviews: DataFrame, products: int, words: int) ->
 def word_counts_per_product(reviews: DataFrame) -> DataFrame:
     """Per product and token: total occurrences and the number of rows containing it.
 
-    Each row contributes its tokens with weight (1, 0) and its distinct tokens
-    with weight (0, 1); one aggregate then sums both, so a single shuffle
-    gives both counts.
+    Every token of a row contributes (1, 0) and every distinct token of a row
+    (0, 1); the two streams are unioned into one keyed sum, so one shuffle,
+    with map-side partial sums, gives both counts.
     """
-    toks = tokens("text")
-    weighted = F.concat(
-        F.transform(toks, lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("row"))),
-        F.transform(F.array_distinct(toks),
-                    lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("row"))),
-    )
-    exploded = (reviews.filter(F.col("text").isNotNull())
-                .select("product_id", F.explode(weighted).alias("t"))
-                .select("product_id", "t.word", "t.occ", "t.row"))
-    return (exploded.groupBy("product_id", "word")
+    texts = reviews.filter(F.col("text").isNotNull()).select("product_id", tokens("text").alias("t"))
+    occurrences = texts.select("product_id", F.explode("t").alias("word"),
+                               F.lit(1).alias("occ"), F.lit(0).alias("row"))
+    containing = texts.select("product_id", F.explode(F.array_distinct("t")).alias("word"),
+                              F.lit(0).alias("occ"), F.lit(1).alias("row"))
+    return (occurrences.unionByName(containing).groupBy("product_id", "word")
             .agg(F.sum("occ").cast("bigint").alias("word_count"),
                  F.sum("row").cast("bigint").alias("review_count")))
 
