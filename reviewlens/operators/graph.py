@@ -29,7 +29,7 @@ from reviewlens.session import reliable_checkpoint, session_conf
 CO_REVIEW_CHUNK = 2000
 PAGERANK_ITERATIONS = 100
 DAMPING = 0.85
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 5
 EDGES_PER_PARTITION = 5_000_000
 ADJACENCY_CHUNK = 50_000
 HLL_LG_K = 14
