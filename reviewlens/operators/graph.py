@@ -32,6 +32,8 @@ DAMPING = 0.85
 CHECKPOINT_EVERY = 5
 EDGES_PER_PARTITION = 5_000_000
 ADJACENCY_CHUNK = 50_000
+HOT_SOURCE_EDGES = 1_000_000
+MAX_BROADCAST_SOURCES = 2_000_000
 HLL_LG_K = 14
 
 
@@ -124,26 +126,43 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
     """PageRank of distinct int edges (src, dst); returns (vid, pagerank).
 
     Edges are stored once as adjacency lists (src, out-degree, destinations),
-    a very active source split into lists of at most ADJACENCY_CHUNK ids,
-    hash-partitioned by source and checkpointed.  Ranks stay hash-partitioned
-    on the vertex with the same partition count, so every iteration is a
-    co-partitioned hash join over vertices, an explode of the lists and one
-    shuffle of per-vertex partial sums; the edges never move again.  Adaptive
-    re-planning is paused inside the loop because coalescing the rank shuffle
-    would break that co-partitioning.  Ranks are checkpointed every
-    ``checkpoint_every`` iterations, bounding the plan and any recomputation.
+    split into lists of at most ADJACENCY_CHUNK ids, hash-partitioned by source
+    and checkpointed.  Ranks stay hash-partitioned on the vertex with the same
+    partition count, so every iteration is a co-partitioned hash join over
+    vertices, an explode of the lists and one shuffle of per-vertex partial
+    sums; the edges never move again.  Adaptive re-planning is paused inside
+    the loop because coalescing the rank shuffle would break that
+    co-partitioning.  Ranks are checkpointed every ``checkpoint_every``
+    iterations, bounding the plan and any recomputation.
+
+    Sources with more than HOT_SOURCE_EDGES out-edges would make one task
+    handle all of their edges every iteration, so their edges are instead
+    spread evenly over all partitions and joined with a broadcast of only
+    their ranks.  There are at most (edges / HOT_SOURCE_EDGES) such sources,
+    which bounds that broadcast; the count is checked before it is used.
     """
     spark = edges.sparkSession
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    chunked = edges.join(degree, "src").withColumn(
-        "_chunk", F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / ADJACENCY_CHUNK)))
+    degree = reliable_checkpoint(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    hot = degree.filter(F.col("deg") > HOT_SOURCE_EDGES).select(F.col("src").alias("hot_src"))
+    n_hot = hot.count()
+    if n_hot > MAX_BROADCAST_SOURCES:
+        n_hot = 0
+    with_degree = edges.join(degree, "src")
+    if n_hot:
+        is_hot = with_degree.join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left")
+        cold = is_hot.filter(F.col("hot_src").isNull()).drop("hot_src")
+        hot_edges = is_hot.filter(F.col("hot_src").isNotNull()).select("src", "dst", "deg")
+    else:
+        cold = with_degree
+    chunked = cold.withColumn("_chunk", F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / ADJACENCY_CHUNK)))
     lists = reliable_checkpoint(chunked.groupBy("src", "_chunk").agg(
         F.first("deg").alias("deg"), F.collect_list("dst").alias("dsts")))
-    n_edges = lists.agg(F.sum(F.size("dsts"))).first()[0] or 0
+    n_edges = degree.agg(F.sum("deg")).first()[0] or 0
     parts = loop_partitions(n_edges, spark.sparkContext.defaultParallelism)
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false",
                               "spark.sql.shuffle.partitions": str(parts)}):
         placed = reliable_checkpoint(lists.select("src", "deg", "dsts").repartition(parts, "src"))
+        spread = reliable_checkpoint(hot_edges.repartition(parts)) if n_hot else None
         ranks = reliable_checkpoint(
             degree.select(F.col("src").alias("vid"), F.lit(1.0).alias("pagerank"))
             .repartition(parts, "vid"))
@@ -151,6 +170,11 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
             current = ranks.hint("shuffle_hash")
             contributions = placed.join(current, placed.src == current.vid).select(
                 F.explode("dsts").alias("dst"), (F.col("pagerank") / F.col("deg")).alias("c"))
+            if spread is not None:
+                hot_ranks = ranks.join(F.broadcast(hot), F.col("vid") == F.col("hot_src")).select("vid", "pagerank")
+                contributions = contributions.unionByName(
+                    spread.join(F.broadcast(hot_ranks), spread.src == hot_ranks.vid).select(
+                        "dst", (F.col("pagerank") / F.col("deg")).alias("c")))
             ranks = contributions.groupBy("dst").agg(
                 (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("pagerank")
             ).withColumnRenamed("dst", "vid")

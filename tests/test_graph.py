@@ -85,3 +85,16 @@ def test_split_adjacency_lists_give_the_same_ranks(spark, odd_dir):
         ops.ADJACENCY_CHUNK = saved
     assert set(whole) == set(split) and len(whole) > 0
     assert all(abs(whole[u] - split[u]) < 1e-9 for u in whole)
+
+
+def test_spread_hot_sources_give_the_same_ranks(spark, odd_dir):
+    reviews = jobs.reviews(spark, odd_dir).filter(F.col("score") >= 4.0)
+    whole = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=12).collect()}
+    saved = ops.HOT_SOURCE_EDGES
+    ops.HOT_SOURCE_EDGES = 20
+    try:
+        spread = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=12).collect()}
+    finally:
+        ops.HOT_SOURCE_EDGES = saved
+    assert set(whole) == set(spread) and len(whole) > 0
+    assert all(abs(whole[u] - spread[u]) < 1e-9 for u in whole)
