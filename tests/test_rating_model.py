@@ -91,3 +91,15 @@ def test_all_user_lists_obey_laws(spark, odd_dir):
     increasing = lists.withColumn("prev", F.lag("prediction").over(w)).filter(
         F.col("prev") < F.col("prediction"))
     assert increasing.count() == 0
+
+
+def test_training_error_is_below_the_mean_baseline(spark, sf_medium):
+    train = jobs._train(spark, sf_medium)
+    model = rm_ops.fit_rating_model(train)
+    fit = rm_ops.holdout_rmse(model, train, train).first()
+    assert fit["n_rows"] == train.count()
+    assert fit["rmse"] < fit["baseline_rmse"]
+    factors = rm_ops.factor_table(model)
+    assert factors.filter(F.size("factors") != 10).count() == 0
+    n_ids = train.select("user_id").distinct().count() + train.select("product_id").distinct().count()
+    assert factors.count() == n_ids == factors.select("kind", "id").distinct().count()
