@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.ranking import explode_positions
+
 RELEVANT_SCORE = 3.0
 EVALUATION_DEPTH = 100
 
@@ -32,27 +34,42 @@ def relevant_items(test: DataFrame, users: DataFrame, distinct: bool = False) ->
     return rows
 
 
+def listed_hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """Listed products that are relevant, with their relevant-row count m and first hit number.
+
+    A product listed at some position and matching m relevant rows yields m
+    hits numbered first_hit .. first_hit + m - 1.  Copies are counted first
+    (a keyed count with map-side combining), so the running offset is a window
+    over at most the list depth of rows per user, however many copies exist.
+    """
+    copies = relevant.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
+    hits = lists.join(copies, ["user_id", "product_id"])
+    before = Window.partitionBy("user_id").orderBy("list_position").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return hits.withColumn("first_hit", F.coalesce(F.sum("m").over(before), F.lit(0)) + 1)
+
+
 def ranked_hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """Each listed product paired with each matching relevant row, numbered by list position.
 
     Repeated relevant rows of one product give consecutive hit numbers.
     """
-    pairs = lists.join(relevant.select("user_id", "product_id"), ["user_id", "product_id"])
-    numbered = pairs.withColumn(
-        "hit_no", F.row_number().over(Window.partitionBy("user_id").orderBy("list_position")))
-    return numbered.select("user_id", F.col("hit_no").cast("int"),
-                           F.col("list_position").cast("int"), "product_id")
+    hits = explode_positions(listed_hits(lists, relevant), "m", "j")
+    return hits.select("user_id", (F.col("first_hit") + F.col("j") - 1).cast("int").alias("hit_no"),
+                       F.col("list_position").cast("int"), "product_id")
 
 
 def average_precision(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """Per user with a relevant row: n_relevant, n_hits and ap = Σ(hit_no / position) / n_relevant.
 
+    The hits of one listed product add (m * first + m * (m - 1) / 2) / position.
     With repeated relevant rows ap can exceed 1; a user without hits has ap 0.
     """
     n_relevant = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_relevant"))
-    hits = (ranked_hits(lists, relevant).groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n_hits"),
-                 F.sum(F.col("hit_no") / F.col("list_position")).alias("precision_sum")))
+    m, first = F.col("m"), F.col("first_hit")
+    hits = (listed_hits(lists, relevant).groupBy("user_id")
+            .agg(F.sum("m").alias("n_hits"),
+                 F.sum((m * first + m * (m - 1) / 2) / F.col("list_position")).alias("precision_sum")))
     joined = n_relevant.join(hits, "user_id", "left")
     return joined.select(
         "user_id", "n_relevant",

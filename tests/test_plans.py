@@ -32,3 +32,9 @@ def test_no_python_evaluation(spark, sf_small, job):
     plan = _plan(job(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "MapInPandas" not in plan
+
+
+def test_per_user_top_n_is_limited_before_the_shuffle(spark, sf_small):
+    from reviewlens.plans import recommend_standin
+    plan = _plan(recommend_standin.recommend_top_n_standin(spark, sf_small))
+    assert "WindowGroupLimit" in plan
