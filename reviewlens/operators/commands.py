@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import WHOLE_PATTERN, round5, tokens
+from reviewlens.operators import ranking
 from reviewlens.operators.ranking import explode_positions, global_positions, top_k
 from reviewlens.operators.ratings import scored, user_helpfulness
 from reviewlens.operators.text import by_word_count, word_counts
@@ -256,17 +257,28 @@ def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFram
                    .groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("n")))
     pooled = (chosen.join(per_product, "product_id")
               .groupBy("y", "word").agg(F.sum("n").alias("word_count")))
-    x_max = int(cmds.agg(F.max("x")).first()[0] or 0)
-    ranked = (pooled.withColumn("position_k", F.row_number().over(
-        Window.partitionBy("y").orderBy(*by_word_count())))
-        .filter(F.col("position_k") <= max(x_max, 0))
-        .select("y", F.col("position_k").cast("bigint").alias("position_k"),
-                F.format_string("Word = [%s], number of occurrences [%d].", "word", "word_count")
-                .alias("line")))
+    x_max = max(int(cmds.agg(F.max("x")).first()[0] or 0), 0)
+    line = F.format_string("Word = [%s], number of occurrences [%d].", "word", "word_count").alias("line")
+    if x_max <= ranking.SMALL_K:
+        # Spark keeps at most x_max rows per y in each task before the shuffle.
+        numbered = pooled.withColumn("position_k", F.row_number().over(
+            Window.partitionBy("y").orderBy(*by_word_count()))).filter(F.col("position_k") <= x_max)
+    else:
+        # One total order over (y, count, word), numbered without a per-y window.
+        ordered = global_positions(pooled, [F.asc("y"), *by_word_count()], "g")
+        starts = ordered.groupBy("y").agg(F.min("g").alias("g0"))
+        numbered = (ordered.join(starts, "y")
+                    .withColumn("position_k", F.col("g") - F.col("g0") + 1)
+                    .filter(F.col("position_k") <= x_max))
+    ranked = numbered.select("y", F.col("position_k").cast("bigint").alias("position_k"), line)
     ranked = reliable_checkpoint(ranked)
-    limited = cmds.withColumn("_lim", F.when((F.col("y") > 0), F.col("x")).otherwise(F.lit(0)))
-    return _positions_join(limited, F.least(F.col("_lim"), F.lit(max(x_max, 0))), ranked, ["y"],
-                           max(x_max, 0))
+    # A command never expands past the words its pool has, however large its x.
+    per_y = ranked.groupBy("y").agg(F.count(F.lit(1)).alias("n_y"))
+    longest = int(per_y.agg(F.max("n_y")).first()[0] or 0)
+    limited = (cmds.join(per_y, "y", "left")
+               .withColumn("_lim", F.when(F.col("y") > 0, F.least(F.col("x"), F.coalesce("n_y", F.lit(0))))
+                           .otherwise(F.lit(0))))
+    return _positions_join(limited, F.col("_lim"), ranked, ["y"], longest)
 
 
 def number_report_lines(lines: DataFrame) -> DataFrame:

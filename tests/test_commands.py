@@ -97,3 +97,25 @@ def test_reports_equal_one_command_at_a_time(spark, odd_dir):
     for rid, lines in got.items():
         assert [n for n, _ in sorted(lines)] == list(range(1, len(lines) + 1))
         assert [line for _, line in sorted(lines)] == expected[rid]
+
+
+def test_huge_arguments_list_everything_once(spark, odd_dir):
+    from reviewlens.operators import ranking
+    reviews = jobs.reviews(spark, odd_dir)
+    cmds = ["topYMoviesReviewTopXWordsCount 3 2147483647", "getTopKMoviesAverage 2147483647",
+            "topYMoviesReviewTopXWordsCount 3 5"]
+    requests = spark.createDataFrame([(7, i + 1, c) for i, c in enumerate(cmds)],
+                                     "request_id long, position int, command string")
+    saved = ranking.SMALL_K
+    ranking.SMALL_K = 50
+    try:
+        lines = [r.line for r in jobs.command_report_lines(requests, reviews).orderBy("line_no").collect()]
+    finally:
+        ranking.SMALL_K = saved
+    pooled = text.top_words_in_top_products(reviews, 3, 10**9).count()
+    products = ratings.product_averages(reviews).count()
+    assert len(lines) == 3 + pooled + products + 5
+    assert lines[0] == cmds[0] and lines[1 + pooled] == cmds[1]
+    top5 = [f"Word = [{r.word}], number of occurrences [{r.word_count}]."
+            for r in text.top_words_in_top_products(reviews, 3, 5).collect()]
+    assert lines[-5:] == top5
