@@ -16,6 +16,7 @@ def test_validation_matches_sql(spark, odd_dir):
 
 
 def test_validation_cases(spark):
+    # Command lines made up for the test, most of them malformed on purpose.
     cmds = ["getTopKMoviesAverage 4", "getTopKMoviesAverage  4", "gettopkmoviesaverage 4",
             "topYMoviesReviewTopXWordsCount 3", "topYMoviesReviewTopXWordsCount 3 x",
             "moviesCount extra", "   ", "totalMovieAverage  ", "topKHelpfullUsers 99999999999",

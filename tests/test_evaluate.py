@@ -39,6 +39,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_average_precision_counts_repeated_rows(spark):
+    # Lists and held-out rows made up for the test.
     lists = spark.createDataFrame(
         [(u, pos, p) for u in ["U1", "U2", "U3", "U4"] for pos, p in [(1, "A"), (2, "B"), (3, "C")]],
         "user_id string, list_position int, product_id string")

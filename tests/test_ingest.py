@@ -29,6 +29,7 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+# A review line made up for the test; the variations below corrupt it on purpose.
 T = "\t"
 GOOD = T.join(["product/productId: 0000000042", "review/userId: U1",
                'review/profileName: Test "T" User', "review/helpfulness: 2/4",

@@ -46,6 +46,7 @@ def _reviews(spark, rows):
     return spark.createDataFrame(full, REVIEW_SCHEMA)
 
 
+# Seven reviews made up for the test, covering substring ids, zero votes and empty texts.
 SEVEN = [
     ("P1", "U1", "2/4", 5.0, 100, "good film"),
     ("P1", "U2", "0/0", 4.0, 200, "good  plot"),

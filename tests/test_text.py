@@ -40,6 +40,7 @@ def _reviews(spark, rows):
 
 
 def test_counts_keep_empty_tokens(spark):
+    # Review texts made up for the test, with leading, doubled and trailing spaces.
     df = _reviews(spark, [("P1", "U1", "good film"), ("P1", "U2", "good  plot"),
                           ("P1", "U2", "Good film "), ("P10", "U1", " bad"), ("P10", "U3", ""),
                           ("P2", "U3", "film."), ("P3", "U4", "  "), ("P3", "U5", None)])
