@@ -104,7 +104,11 @@ def evaluate_commands(valid: DataFrame, reviews: DataFrame) -> DataFrame:
         "request_id", "position", "command", "verb",
         F.get(F.col("parts"), 1).alias("arg1"), F.get(F.col("parts"), 2).alias("arg2")))
     stats = reliable_checkpoint(_product_stats(reviews))
-    verbs = {r[0] for r in valid.select("verb").distinct().collect()}
+    # One row per verb in use (at most 11): the largest integer arguments of each.
+    maxima = {r["verb"]: (int(r["a1"] or 0), int(r["a2"] or 0)) for r in valid.groupBy("verb").agg(
+        F.max(F.col("arg1").try_cast("int")).alias("a1"),
+        F.max(F.col("arg2").try_cast("int")).alias("a2")).collect()}
+    verbs = set(maxima)
     pieces = [valid.select("request_id", "position", F.lit(0).alias("idx"), F.col("command").alias("line"))]
 
     averages = (stats.filter(F.col("scored_count") > 0)
@@ -116,8 +120,8 @@ def evaluate_commands(valid: DataFrame, reviews: DataFrame) -> DataFrame:
     def of(verb: str) -> DataFrame:
         return valid.filter(F.col("verb") == verb)
 
-    def k_max(cmds: DataFrame, arg: str = "arg1") -> int:
-        return int(cmds.agg(F.max(F.col(arg).cast("int"))).first()[0] or 0)
+    def k_max(verb: str) -> int:
+        return maxima[verb][0]
 
     def ranked_lines(source: DataFrame, order: list, k: int, line: F.Column) -> tuple[DataFrame, int]:
         best = top_k(source, order, k, "position_k").select(
@@ -150,30 +154,32 @@ def evaluate_commands(valid: DataFrame, reviews: DataFrame) -> DataFrame:
         pieces.append(_pattern_average_lines(of("totalMovieAverage"), stats))
     if "getTopKMoviesAverage" in verbs:
         cmds = of("getTopKMoviesAverage")
-        ranked, n = ranked_lines(averages, by_avg, k_max(cmds), F.format_string(
+        ranked, n = ranked_lines(averages, by_avg, k_max("getTopKMoviesAverage"), F.format_string(
             "Movie{productId='%s', score=%s}", "product_id", _fmt(F.col("avg_score"))))
         pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "reviewCountPerMovieTopKMovies" in verbs:
         cmds = of("reviewCountPerMovieTopKMovies")
-        ranked, n = ranked_lines(stats, by_count, k_max(cmds), F.format_string(
+        ranked, n = ranked_lines(stats, by_count, k_max("reviewCountPerMovieTopKMovies"), F.format_string(
             "Movie product id = [%s], reviews count [%d].", "product_id", "review_count"))
         pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "moviesReviewWordsCount" in verbs:
         cmds = of("moviesReviewWordsCount")
-        ranked, n = ranked_lines(word_counts(reviews), by_word_count(), k_max(cmds), F.format_string(
-            "Word = [%s], number of occurrences [%d].", "word", "word_count"))
+        ranked, n = ranked_lines(word_counts(reviews), by_word_count(), k_max("moviesReviewWordsCount"),
+                                 F.format_string("Word = [%s], number of occurrences [%d].",
+                                                 "word", "word_count"))
         pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "topKHelpfullUsers" in verbs:
         cmds = of("topKHelpfullUsers")
         ranked, n = ranked_lines(user_helpfulness(reviews), [F.desc("helpfulness"), F.asc("user_id")],
-                                 k_max(cmds), F.format_string(
+                                 k_max("topKHelpfullUsers"), F.format_string(
                                      "User id = [%s], helpfulness [%s].", "user_id",
                                      _fmt(F.col("helpfulness"))))
         pieces.append(_positions_join(cmds, F.least(F.col("arg1").cast("int"), F.lit(n)), ranked, [], n))
     if "mostPopularMovieReviewedByKUsers" in verbs:
         pieces.append(_min_reviews_lines(of("mostPopularMovieReviewedByKUsers"), averages))
     if "topYMoviesReviewTopXWordsCount" in verbs:
-        pieces.append(_top_product_word_lines(of("topYMoviesReviewTopXWordsCount"), reviews, stats))
+        pieces.append(_top_product_word_lines(of("topYMoviesReviewTopXWordsCount"), reviews, stats,
+                                              maxima["topYMoviesReviewTopXWordsCount"][1]))
 
     lines = pieces[0]
     for piece in pieces[1:]:
@@ -230,7 +236,8 @@ def _min_reviews_lines(cmds: DataFrame, averages: DataFrame) -> DataFrame:
     levels = ranked.groupBy(F.col("scored_count").alias("c")).agg(F.min("rank_pos").alias("best"))
     asks = cmds.select(F.col("arg1").cast("int").cast("bigint").alias("c")).distinct()
     combined = (levels.select("c", "best", F.lit(0).alias("ask"))
-                .unionByName(asks.select("c", F.lit(None).cast("bigint").alias("best"), F.lit(1).alias("ask"))))
+                .unionByName(asks.select("c", F.lit(None).cast("bigint").alias("best"),
+                                         F.lit(1).alias("ask"))))
     w = Window.orderBy(F.desc("c"), F.asc("ask")).rowsBetween(Window.unboundedPreceding, 0)
     answers = (combined.withColumn("best", F.min("best").over(w)).filter(F.col("ask") == 1)
                .join(ranked.select(F.col("rank_pos").alias("best"), "product_id"), "best", "left")
@@ -242,7 +249,7 @@ def _min_reviews_lines(cmds: DataFrame, averages: DataFrame) -> DataFrame:
                              F.coalesce("product_id", F.lit(""))).alias("line")))
 
 
-def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFrame) -> DataFrame:
+def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFrame, x_max: int) -> DataFrame:
     """Pooled top words over the Y most reviewed products, for every (Y, X) in use."""
     cmds = cmds.withColumn("y", F.col("arg1").cast("int")).withColumn("x", F.col("arg2").cast("int"))
     products = reliable_checkpoint(global_positions(
@@ -257,7 +264,7 @@ def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFram
                    .groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("n")))
     pooled = (chosen.join(per_product, "product_id")
               .groupBy("y", "word").agg(F.sum("n").alias("word_count")))
-    x_max = max(int(cmds.agg(F.max("x")).first()[0] or 0), 0)
+    x_max = max(x_max, 0)
     line = F.format_string("Word = [%s], number of occurrences [%d].", "word", "word_count").alias("line")
     if x_max <= ranking.SMALL_K:
         # Spark keeps at most x_max rows per y in each task before the shuffle.

@@ -171,7 +171,8 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
             contributions = placed.join(current, placed.src == current.vid).select(
                 F.explode("dsts").alias("dst"), (F.col("pagerank") / F.col("deg")).alias("c"))
             if spread is not None:
-                hot_ranks = ranks.join(F.broadcast(hot), F.col("vid") == F.col("hot_src")).select("vid", "pagerank")
+                hot_ranks = (ranks.join(F.broadcast(hot), F.col("vid") == F.col("hot_src"))
+                             .select("vid", "pagerank"))
                 contributions = contributions.unionByName(
                     spread.join(F.broadcast(hot_ranks), spread.src == hot_ranks.vid).select(
                         "dst", (F.col("pagerank") / F.col("deg")).alias("c")))

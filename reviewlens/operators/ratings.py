@@ -203,3 +203,24 @@ def product_score_histogram(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("product_id").agg(
         F.count("score").alias("scored"),
         *[F.count(F.when(F.col("score") == s, 1)).alias(f"stars_{int(s)}") for s in STAR_VALUES])
+
+
+# Activity tiers by a reviewer's number of review rows: (label, smallest count).
+ACTIVITY_TIERS = [("1", 1), ("2-4", 2), ("5-19", 5), ("20+", 20)]
+
+
+def reviewer_activity_tiers(reviews: DataFrame) -> DataFrame:
+    """Reviewers grouped by how many reviews they wrote: reviewers, reviews and mean score per tier.
+
+    Rows are first summed per reviewer (map-side combined, so a very active
+    reviewer is one partial row per task), then per tier.
+    """
+    per_user = reviews.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("score").alias("scored"), F.sum("score").alias("total"))
+    tier = F.lit(ACTIVITY_TIERS[0][0])
+    for label, low in ACTIVITY_TIERS[1:]:
+        tier = F.when(F.col("n") >= low, F.lit(label)).otherwise(tier)
+    return (per_user.withColumn("tier", tier).groupBy("tier").agg(
+        F.count(F.lit(1)).alias("reviewers"),
+        F.sum("n").alias("reviews"),
+        round5(F.sum("total") / F.sum("scored")).alias("avg_score")))

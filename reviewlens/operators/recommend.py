@@ -118,7 +118,8 @@ def recommendation_lines(resolved: DataFrame, ranked: DataFrame) -> DataFrame:
     per_user = (ranked.groupBy("user_id")
                 .agg(F.sort_array(F.collect_list(F.struct("rank", "product_id"))).alias("items")))
     users = resolved.join(per_user, "user_id", "left").select(
-        "request_id", "user_id", F.coalesce("items", F.array().cast("array<struct<rank:int,product_id:string>>")).alias("items"))
+        "request_id", "user_id",
+        F.coalesce("items", F.array().cast("array<struct<rank:int,product_id:string>>")).alias("items"))
     sized = users.withColumn("n_lines", F.size("items") + 2)
     offsets = sized.withColumn("offset", F.coalesce(F.sum("n_lines").over(
         Window.partitionBy("request_id").orderBy("user_id")

@@ -228,3 +228,18 @@ def review_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how many scored rows gave each star value."""
     return ops.product_score_histogram(reviews(spark, data_dir))
+
+
+REVIEWER_ACTIVITY_TIERS_SQL = f"""
+WITH u AS (SELECT user_id, count(*) AS n, count(score) AS scored, sum(score) AS total
+           FROM reviews GROUP BY user_id)
+SELECT CASE WHEN n >= 20 THEN '20+' WHEN n >= 5 THEN '5-19' WHEN n >= 2 THEN '2-4' ELSE '1' END AS tier,
+       count(*) AS reviewers, sum(n) AS reviews,
+       {ROUND5.format(x='sum(total) / sum(scored)')} AS avg_score
+FROM u GROUP BY 1
+"""
+
+
+def reviewer_activity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers, reviews and mean score per reviewer-activity tier."""
+    return ops.reviewer_activity_tiers(reviews(spark, data_dir))

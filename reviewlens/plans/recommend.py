@@ -81,7 +81,8 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = rec.resolve_requested_users(recommend_requests(spark, data_dir), train)
     model = rm_ops.fit_rating_model(train)
     ranked = rm_ops.recommend_unseen(model, resolved, train, SERVE_N)
-    lists = resolved.join(ranked, "user_id").select("request_id", "user_id", "rank", "product_id", "prediction")
+    lists = (resolved.join(ranked, "user_id")
+             .select("request_id", "user_id", "rank", "product_id", "prediction"))
     folder = run_folder(spark, "serve_recommendations")
     (lists.repartition("request_id").sortWithinPartitions("request_id", "user_id", "rank")
      .write.mode("errorifexists").parquet(f"{folder}/lists"))

@@ -27,6 +27,7 @@ CASES = [
     (jobs.repeated_review_pairs, jobs.REPEATED_REVIEW_PAIRS_SQL),
     (jobs.review_volume_by_month, jobs.REVIEW_VOLUME_BY_MONTH_SQL),
     (jobs.product_score_histogram, jobs.PRODUCT_SCORE_HISTOGRAM_SQL),
+    (jobs.reviewer_activity_tiers, jobs.REVIEWER_ACTIVITY_TIERS_SQL),
 ]
 
 
