@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import round5
-from reviewlens.operators.ranking import explode_positions, global_positions
+from reviewlens.operators.ranking import explode_positions, global_positions, top_k
 from reviewlens.operators.ratings import scored
 
 INT_MAX = 2147483647
@@ -46,11 +46,13 @@ def unknown_requested_users(requests: DataFrame, train: DataFrame) -> DataFrame:
 def dense_index(ids: DataFrame, id_col: str, idx_col: str) -> DataFrame:
     """Number distinct ids 0..n-1 in ascending byte order, as int.
 
-    Distributed: range partitions are numbered locally and shifted by the
-    counts of earlier partitions.  Fails instead of wrapping past 2^31 - 1.
+    The distinct ids are counted first: up to ``SMALL_K`` of them are numbered
+    in one bounded sort; more are numbered by the distributed ranking (range
+    partitions numbered locally and shifted by the counts of earlier
+    partitions).  Fails instead of wrapping past 2^31 - 1.
     """
     distinct = ids.select(id_col).distinct()
-    ranked = global_positions(distinct, [F.asc(id_col)], "_pos")
+    ranked = top_k(distinct, [F.asc(id_col)], max(distinct.count(), 1), "_pos")
     idx = F.col("_pos") - 1
     checked = F.when(idx > INT_MAX, F.raise_error(F.lit(f"more than {INT_MAX} distinct {id_col} values")))
     return ranked.select(id_col, F.coalesce(checked.cast("bigint"), idx).cast("int").alias(idx_col))

@@ -24,10 +24,17 @@ def test_matches_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_dense_index_over_many_partitions(spark, odd_dir):
+@pytest.mark.parametrize("small_k", [50_000, 5])
+def test_dense_index_over_many_partitions(spark, odd_dir, small_k):
+    from reviewlens.operators import ranking
     train = jobs._train(spark, odd_dir)
-    idx = rec.dense_index(train.repartition(13), "user_id", "user_idx")
-    rows = sorted((r.user_id, r.user_idx) for r in idx.collect())
+    saved = ranking.SMALL_K
+    ranking.SMALL_K = small_k
+    try:
+        idx = rec.dense_index(train.repartition(13), "user_id", "user_idx")
+        rows = sorted((r.user_id, r.user_idx) for r in idx.collect())
+    finally:
+        ranking.SMALL_K = saved
     assert [i for _, i in rows] == list(range(len(rows)))
 
 
