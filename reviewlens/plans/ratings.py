@@ -205,7 +205,8 @@ def repeated_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEW_VOLUME_BY_MONTH_SQL = f"""
-SELECT CAST(date_trunc('month', CAST(to_timestamp(review_time) AS DATE)) AS DATE) AS month,
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(review_time / 86400) AS INTEGER)) AS DATE)
+         AS month,
        count(*) AS reviews, count(DISTINCT user_id) AS reviewers, count(score) AS scored,
        {ROUND5.format(x='avg(score)')} AS avg_score
 FROM reviews GROUP BY 1
