@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.expressions import WHOLE_PATTERN, round5, tokens
 from reviewlens.operators import ranking
 from reviewlens.operators.ranking import explode_positions, global_positions, top_k
-from reviewlens.operators.ratings import scored, user_helpfulness
+from reviewlens.operators.ratings import user_helpfulness
 from reviewlens.operators.text import by_word_count, word_counts
 from reviewlens.session import reliable_checkpoint
 
