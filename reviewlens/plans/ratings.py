@@ -12,7 +12,7 @@ MIN_REVIEWS_N = 20
 TOP_HELPFUL_K = 100
 PRODUCT_PATTERN = "B00"
 
-# Reference statements in DuckDB over a view named ``reviews``.
+# DuckDB statements of the same results, over a view named ``reviews``, for testing.
 ROUND5 = "floor({x} * 100000 + 0.5) / 100000"
 VOTES_SQL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)/[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
