@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import round5
-from reviewlens.operators.ranking import explode_positions, global_positions, top_k
+from reviewlens.operators.ranking import explode_positions, top_k
 from reviewlens.operators.ratings import scored
 
 INT_MAX = 2147483647
@@ -74,9 +74,15 @@ def seen_products(train: DataFrame) -> DataFrame:
     return train.select("user_id", "product_id").distinct()
 
 
-def _catalog(scores: DataFrame) -> DataFrame:
-    """Products numbered 1..P by prediction descending, then product id."""
-    return global_positions(scores, [F.desc("prediction"), F.asc("product_id")], "g")
+def _catalog(scores: DataFrame) -> tuple[DataFrame, int]:
+    """Products numbered 1..P by prediction descending, then product id, and P.
+
+    A catalog of up to ``SMALL_K`` products is numbered in one bounded sort,
+    a larger one by the distributed ranking.
+    """
+    size = scores.count()
+    ranked = top_k(scores, [F.desc("prediction"), F.asc("product_id")], max(size, 1), "g")
+    return ranked.withColumn("g", F.col("g").cast("bigint")), size
 
 
 def ranked_unseen_shared_score(users: DataFrame, train: DataFrame, scores: DataFrame,
@@ -86,8 +92,7 @@ def ranked_unseen_shared_score(users: DataFrame, train: DataFrame, scores: DataF
     ``n`` None lists every unseen product.  Output (user_id, rank, product_id,
     prediction) with rank 1..min(n, unseen).
     """
-    catalog = _catalog(scores)
-    size = catalog.count()
+    catalog, size = _catalog(scores)
     users = users.select("user_id").distinct()
     seen = (seen_products(train).join(users, "user_id", "left_semi")
             .join(catalog.select("product_id", "g"), "product_id"))
