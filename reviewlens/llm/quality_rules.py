@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from reviewlens.llm.storage import document_keys, stored
 
 MIN_WORDS = 50
-SYMBOLS = "#*$%&|<>"
 STEPS = 3
 SHARE = 0.75  # of a group's documents behind an estimate
 MIN_GROUP = 200  # smaller groups are judged together
-CUTOFF = 60.0  # squared distance; the 0.999 quantile for normal values is 20.5
+CUTOFF = 50.0  # squared distance; the 0.999 quantile for normal values is 20.5
 MEDIAN_DISTANCE = 4.351  # of a squared distance in five dimensions, for normal values
-# Least standard deviation assumed of each value, so that a group of like texts doesn't reject a slightly different one.
+# Added to the standard deviation of each value, so that a group of like texts doesn't reject a slightly different one.
 SPREADS = (0.5, 0.5, 0.3, 0.3, 0.3)
 
 
@@ -69,7 +68,7 @@ def _estimate(rows: DataFrame, values: list[str]) -> DataFrame:
         *(F.covar_pop(values[i], values[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
     for i in range(n):
         for j in range(i + 1):
-            left = F.col(f"c{i}{j}") + (SPREADS[i] ** 2 / 4 if i == j else 0)
+            left = F.col(f"c{i}{j}") + (SPREADS[i] ** 2 if i == j else 0)
             for k in range(j):
                 left = left - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             table = table.withColumn(f"l{i}{j}", F.sqrt(left) if i == j else left / F.col(f"l{j}{j}"))
@@ -116,8 +115,8 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     ratios = [F.col(a) / F.greatest(F.col(b), F.lit(1)) for a, b in share]
     values = passed.withColumn("pool", group).join(large, "pool", "left").select(
         "id_key", "text_key", F.when(F.col("count").isNotNull(), F.col("pool")).otherwise(0).alias("pool"),
-        F.log("n_words").alias("x0"), (3 * F.log(ratios[0])).alias("x1"), *(
-            (10 * F.sqrt(r)).alias(f"x{i}") for i, r in enumerate(ratios[1:], 2)))
+        F.log("n_words").alias("x0"), (3 * F.log(ratios[0])).alias("x1"), (10 * F.sqrt(ratios[1])).alias("x2"),
+        F.log1p(10 * ratios[2]).alias("x3"), F.log1p(10 * ratios[3]).alias("x4"))
     judged = outlier_distances(stored(values, "outlier-values"), [f"x{i}" for i in range(5)])
     outliers = stored(judged.where((F.col("distance") > CUTOFF) & (F.col("members") >= MIN_GROUP))
                       .select("id_key", "text_key").distinct().withColumn("outlier", F.lit(True)), "outliers")
