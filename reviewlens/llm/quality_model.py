@@ -2,7 +2,8 @@
 
 Words and their character n-grams are hashed to rows of an embedding table.  A
 document is the average of its words' vectors, a word that of its own rows; a
-softmax layer gives the class.  Table and layer are trained together by
+word that repeats the one before it counts once more as a word of its own kind.
+A softmax layer gives the class.  Table and layer are trained together by
 stochastic gradient descent on a bounded sample of labelled documents.  Since
 both steps are linear, a trained model is one number per hashed row.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -24,11 +27,12 @@ from reviewlens.llm.storage import small_batches
 BUCKETS = 1 << 17
 DIMENSIONS = 16
 NGRAMS = (3, 4, 5)
-EPOCHS = 8
-RATE = 0.5
+EPOCHS = 6
+RATE = 0.2
 TRAINING_ROWS = 6_000
 TRAINING_BYTES = 20_000
 KEPT_SCORE = 0.3
+AGAIN = b" "
 CACHE_SIZE = 1_000_000
 
 
@@ -39,15 +43,24 @@ def word_rows(word: bytes) -> list[int]:
     return [crc32(part.encode()) % BUCKETS for part in parts]
 
 
-def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def counted_words(text: bytes | None) -> list[bytes]:
+    """Words of a text, and ``AGAIN`` for each that repeats the word before it."""
+    words = (text or b"").split()
+    return words + [AGAIN] * sum(map(eq, words, islice(words, 1, None)))
+
+
+def _features(text: bytes, known: dict[bytes, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct rows and their weights, which add up to 1."""
-    words = text.split()
-    weights: Counter = Counter()
-    for word, n in Counter(words).items():
-        rows = word_rows(word)
-        for row in rows:
-            weights[row] += n / len(rows) / len(words)
-    return np.fromiter(weights, np.int64, len(weights)), np.fromiter(weights.values(), np.float32, len(weights))
+    counts = Counter(counted_words(text))
+    parts = []
+    for word in counts:
+        if word not in known:
+            known[word] = np.array(word_rows(word), np.int64)
+        parts.append(known[word])
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    share = np.fromiter(counts.values(), np.float64, len(parts)) / sizes / counts.total()
+    rows, place = np.unique(np.concatenate(parts), return_inverse=True)
+    return rows, np.bincount(place, np.repeat(share, sizes)).astype(np.float32)
 
 
 @dataclass
@@ -62,12 +75,17 @@ class QualityModel:
 
 
 def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> QualityModel:
-    """Fit on the given texts; without any of one class, every score is that of the other."""
+    """Fit on the given texts; without any, every score is one half.
+
+    Each table row and the layer divide their steps by the root of their summed
+    squared gradients, so that rare subwords learn as fast as common ones.
+    """
     random = np.random.default_rng(seed)
     table = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    layer, constant = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    examples = [(*_features(text), label) for text, label in zip(texts, labels) if text.split()]
-    steps, done = max(1, epochs * len(examples)), 0
+    layer = random.uniform(-0.5, 0.5, (DIMENSIONS, 2)).astype(np.float32)
+    constant, past, layer_past = np.zeros(2, np.float32), np.full(BUCKETS, 1e-12, np.float32), 1e-6
+    known: dict[bytes, np.ndarray] = {}
+    examples = [(*_features(text, known), label) for text, label in zip(texts, labels) if text.split()]
     for _ in range(epochs):
         for i in random.permutation(len(examples)):
             rows, weights, label = examples[i]
@@ -76,13 +94,14 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, rate: flo
             odds = np.exp(logits - logits.max())
             error = odds / odds.sum()
             error[label] -= 1
-            pace = np.float32(rate * (1 - done / steps))
-            back = layer @ error
-            layer -= pace * np.outer(hidden, error)
-            constant -= pace * error
-            # Each row's weight is about 1 / rows, so its step is scaled up to keep pace with the layer.
-            table[rows] -= pace * np.sqrt(np.float32(len(rows))) * np.outer(weights, back)
-            done += 1
+            back, outer = layer @ error, np.outer(hidden, error)
+            layer_past += float((outer * outer).sum() + (error * error).sum())
+            past[rows] += weights * weights * (back @ back)
+            table[rows] -= np.outer(rate * weights / np.sqrt(past[rows]), back)
+            layer -= rate * outer / np.sqrt(layer_past)
+            constant -= rate * error / np.sqrt(layer_past)
+    if not examples:
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
     return QualityModel((table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(constant[1] - constant[0]))
 
 
@@ -125,7 +144,7 @@ def text_score(spark: SparkSession, model: QualityModel) -> Callable[[Column], C
         for batch in batches:
             odds = np.empty(len(batch))
             for i, text in enumerate(batch.to_pylist()):
-                words = (text or b"").split()
+                words = counted_words(text)
                 odds[i] = constant + (sum(map(known.__getitem__, words)) / len(words) if words else 0)
             yield pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
