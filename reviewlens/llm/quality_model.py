@@ -26,7 +26,7 @@ from reviewlens.llm.storage import small_batches
 
 BUCKETS = 1 << 17
 DIMENSIONS = 16
-NGRAMS = (3, 4, 5)
+NGRAMS = (3, 4)
 EPOCHS = 6
 RATE = 0.2
 TRAINING_ROWS = 6_000
@@ -38,9 +38,13 @@ CACHE_SIZE = 1_000_000
 
 def word_rows(word: bytes) -> list[int]:
     """Table rows of a word: its own and those of its character n-grams."""
-    marked = f"<{word.decode('utf-8', 'replace')}>"
-    parts = [marked, *(marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1))]
-    return [crc32(part.encode()) % BUCKETS for part in parts]
+    marked = b"<%b>" % word
+    if marked.isascii():
+        parts = [marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
+    else:
+        text = marked.decode("utf-8", "replace")
+        parts = [text[i:i + n].encode() for n in NGRAMS for i in range(len(text) - n + 1)]
+    return [crc32(part) % BUCKETS for part in (marked, *parts)]
 
 
 def counted_words(text: bytes | None) -> list[bytes]:
@@ -70,9 +74,6 @@ class QualityModel:
     odds: np.ndarray
     constant: float
 
-    def word_odds(self, word: bytes) -> float:
-        return float(self.odds[word_rows(word)].mean())
-
 
 def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> QualityModel:
     """Fit on the given texts; without any, every score is one half.
@@ -119,10 +120,11 @@ class WordOdds(dict):
 
     def __init__(self, model: QualityModel):
         super().__init__()
-        self.model = model
+        self.odds = model.odds.tolist()
 
     def __missing__(self, word: bytes) -> float:
-        odds = self.model.word_odds(word)
+        rows = word_rows(word)
+        odds = sum(map(self.odds.__getitem__, rows)) / len(rows)
         if len(self) >= CACHE_SIZE:
             self.clear()
         if len(word) <= 64:

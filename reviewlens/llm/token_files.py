@@ -26,6 +26,7 @@ from reviewlens.session import run_folder
 
 END_ID = 1
 SAMPLE = 64
+_PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 _HEADER = struct.Struct("<qqqB")  # count, least number, bytes of the high map, low bits
 
 
@@ -85,20 +86,57 @@ class EliasFano:
         return cls(count, least, low_bits, *parts), at
 
 
-class WordIds(dict):
-    """Ids, as bytes, of the words a worker has met; white space never lies within a token."""
+class WordIds:
+    """Ids, as bytes, of the words a worker has met; white space never lies within a token.
+
+    The letters of a word and the punctuation after them are encoded apart, as
+    the tokenizer does.  Words new in a batch are encoded in one call and told
+    apart by the ids that end a word.
+    """
 
     def __init__(self, path: str, kind: str):
-        super().__init__()
         self.tokenizer, self.kind = load_tokenizer(path), kind
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+        self.letters: dict[bytes, bytes] = {b"": b""}
+
+    def _alone(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        joined = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids
+        ids = np.array(joined, self.kind)
+        stops = np.flatnonzero(self.last[ids]) + 1 if len(ids) else np.empty(0, int)
+        if len(stops) != len(words):
+            self.letters.update((word, self._alone(word)) for word in words)
+            return
+        data, width, at = ids.tobytes(), ids.itemsize, 0
+        for word, stop in zip(words, (stops * width).tolist()):
+            self.letters[word] = data[at:stop]
+            at = stop
+
+    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Ids of every text."""
+        split = [(text or b"").split() for text in texts]
+        if len(self.known) + len(self.letters) >= CACHE_SIZE:
+            self.known, self.letters = {}, {b"": b""}
+        parts = {}
+        for word in set().union(*split).difference(self.known):
+            letters = word.rstrip(_PUNCTUATION)
+            if letters.isalpha() or not letters.isascii() and letters.decode().isalpha():
+                parts[word] = letters.lower(), word[len(letters):]
+            else:
+                self.known[word] = self._alone(word)
+        if new := list({letters for letters, _ in parts.values()}.difference(self.letters)):
+            self._learn_letters(new)
+        for word, (letters, rest) in parts.items():
+            if rest not in self.letters:
+                self.letters[rest] = self._alone(rest)
+            self.known[word] = self.letters[letters] + self.letters[rest]
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
@@ -125,8 +163,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = E
         with store.open_output_stream(f"{name}.ids") as out:
             for batch in batches:
                 ids += batch.column(0).to_pylist()
-                for text in batch.column(1).to_pylist():
-                    data = b"".join(map(words.__getitem__, (text or b"").split())) + closing
+                for data in words.encode(batch.column(1).to_pylist()):
+                    data += closing
                     sizes.append(len(data) // width)
                     out.write(data)
         if not ids:
