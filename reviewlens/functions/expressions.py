@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare
 # fraction such as ".5".  Exponents, commas and words are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A whole number: optional sign and digits only.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # Helpfulness is "helpful/total", split at the last slash.
-_VOTES_PATTERN = r"(?s)^(.*)/([^/]*)$"
+_VOTES_PATTERN = r"(?s)^(.*)/([^/]*)\z"
 
 
 def _col(c: Column | str) -> Column:

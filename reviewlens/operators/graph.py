@@ -142,6 +142,7 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
     which bounds that broadcast; the count is checked before it is used.
     """
     spark = edges.sparkSession
+    edges = reliable_checkpoint(edges)  # read for the degrees and again for the lists
     degree = reliable_checkpoint(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     hot = degree.filter(F.col("deg") > HOT_SOURCE_EDGES).select(F.col("src").alias("hot_src"))
     n_hot = hot.count()

@@ -117,7 +117,7 @@ def user_helpfulness(reviews: DataFrame) -> DataFrame:
     """Per user: Σhelpful / Σtotal over rows whose votes parse and total is not 0.
 
     A ratio of sums, rounded; values above 1 stay.  Users whose rows are all
-    skipped are absent.
+    skipped, or whose total votes add up to 0, are absent.
     """
     votes = (reviews
              .select("user_id",
@@ -125,7 +125,8 @@ def user_helpfulness(reviews: DataFrame) -> DataFrame:
                      total_votes("helpfulness").alias("total"))
              .filter(F.col("total").isNotNull() & (F.col("total") != 0)))
     return (votes.groupBy("user_id")
-            .agg(round5(F.sum("helpful") / F.sum("total")).alias("helpfulness")))
+            .agg(round5(F.try_divide(F.sum("helpful"), F.sum("total"))).alias("helpfulness"))
+            .filter(F.col("helpfulness").isNotNull()))
 
 
 def top_helpful_users(reviews: DataFrame, k: int) -> DataFrame:

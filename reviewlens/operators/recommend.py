@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import round5
-from reviewlens.operators.ranking import explode_positions, top_k
+from reviewlens.operators.ranking import explode_positions, global_positions
 from reviewlens.operators.ratings import scored
 
 INT_MAX = 2147483647
@@ -46,13 +46,10 @@ def unknown_requested_users(requests: DataFrame, train: DataFrame) -> DataFrame:
 def dense_index(ids: DataFrame, id_col: str, idx_col: str) -> DataFrame:
     """Number distinct ids 0..n-1 in ascending byte order, as int.
 
-    The distinct ids are counted first: up to ``SMALL_K`` of them are numbered
-    in one bounded sort; more are numbered by the distributed ranking (range
-    partitions numbered locally and shifted by the counts of earlier
-    partitions).  Fails instead of wrapping past 2^31 - 1.
+    Range partitions are numbered locally and shifted by the counts of earlier
+    partitions.  Fails instead of wrapping past 2^31 - 1.
     """
-    distinct = ids.select(id_col).distinct()
-    ranked = top_k(distinct, [F.asc(id_col)], max(distinct.count(), 1), "_pos")
+    ranked = global_positions(ids.select(id_col).distinct(), [F.asc(id_col)], "_pos")
     idx = F.col("_pos") - 1
     checked = F.when(idx > INT_MAX, F.raise_error(F.lit(f"more than {INT_MAX} distinct {id_col} values")))
     return ranked.select(id_col, F.coalesce(checked.cast("bigint"), idx).cast("int").alias(idx_col))
@@ -75,14 +72,9 @@ def seen_products(train: DataFrame) -> DataFrame:
 
 
 def _catalog(scores: DataFrame) -> tuple[DataFrame, int]:
-    """Products numbered 1..P by prediction descending, then product id, and P.
-
-    A catalog of up to ``SMALL_K`` products is numbered in one bounded sort,
-    a larger one by the distributed ranking.
-    """
-    size = scores.count()
-    ranked = top_k(scores, [F.desc("prediction"), F.asc("product_id")], max(size, 1), "g")
-    return ranked.withColumn("g", F.col("g").cast("bigint")), size
+    """Products numbered 1..P by prediction descending, then product id, and P."""
+    ranked = global_positions(scores, [F.desc("prediction"), F.asc("product_id")], "g")
+    return ranked, ranked.count()
 
 
 def ranked_unseen_shared_score(users: DataFrame, train: DataFrame, scores: DataFrame,

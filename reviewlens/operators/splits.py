@@ -14,13 +14,15 @@ _UNIT = float(1 << 53)
 def random_split(reviews: DataFrame, seed: int, train_fraction: float = 0.8) -> DataFrame:
     """Label each row 'train' with probability ``train_fraction``, else 'test'.
 
-    The draw is a hash of the seed and the row's eight values, so it does not
-    depend on partitioning, file layout or row order and needs no shuffle.
-    Identical rows cannot be told apart and share their draw.
+    The draw is a hash of the seed, the row's eight values and its number among
+    the copies of that row, so every copy is drawn for itself and the split does
+    not depend on partitioning, file layout or row order.
     """
-    draw = (F.xxhash64(F.lit(seed), *[F.col(c) for c in REVIEW_COLUMNS])
+    copies = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    draw = (F.xxhash64(F.lit(seed), *[F.col(c) for c in REVIEW_COLUMNS], F.col("copy"))
             .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(_UNIT))
-    return reviews.select(*REVIEW_COLUMNS,
+    return copies.select(*REVIEW_COLUMNS,
                           F.when(draw < train_fraction, "train").otherwise("test").alias("split"))
 
 

@@ -64,54 +64,20 @@ def word_counts_per_product(reviews: DataFrame) -> DataFrame:
 
 
 # --- approximate heavy hitters ------------------------------------------------------
-#
-# A Misra-Gries summary with m counters underestimates each count by at most
-# N / (m + 1).  Each partition summarises its own tokens (exact counts, then
-# every counter lowered by the (m+1)-th largest and only the m largest kept),
-# Spark sums the summaries per token, and the sum is lowered once more by its
-# own (m+1)-th largest value.  The summaries are mergeable, so the bound holds
-# for the whole table while no task keeps more than a few times m counters.
-
-SUMMARY_COUNTERS = 2000
-
-
-def _misra_gries(counters: int):
-    import pandas as pd
-
-    def prune(counts: "pd.Series") -> "pd.Series":
-        if len(counts) <= counters:
-            return counts
-        largest = counts.nlargest(counters + 1)
-        cut = largest.iloc[-1]
-        return (largest.iloc[:-1] - cut).clip(lower=0)
-
-    def summarise(batches):
-        acc = None
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            acc = counts if acc is None else acc.add(counts, fill_value=0)
-            if len(acc) > 4 * counters:
-                acc = prune(acc)
-        if acc is not None:
-            acc = prune(acc)
-            yield pd.DataFrame({"word": acc.index.astype(object), "n": acc.values.astype("int64")})
-
-    return summarise
-
-
-def approx_top_words(reviews: DataFrame, k: int, counters: int = SUMMARY_COUNTERS) -> DataFrame:
-    """The k most frequent tokens with counts underestimated by at most N / (counters + 1).
-
-    Every token whose count exceeds the k-th largest by more than twice that
-    bound is listed; rows are ordered by estimate, then word.
+
+TRACKED_WORDS = 100_000
+
+
+def approx_top_words(reviews: DataFrame, k: int, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """The k most frequent tokens with approximate counts, in one pass.
+
+    Spark's mergeable frequent-items sketch follows ``tracked`` tokens; its
+    counts are off by at most 3.5 / tracked of all tokens.  Rows are ordered by
+    estimate, then word.
     """
     words = (reviews.filter(F.col("text").isNotNull())
              .select(F.explode(tokens("text")).alias("word")))
-    summaries = words.mapInPandas(_misra_gries(counters), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    boundary = merged.orderBy(F.desc("n")).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("kept"), F.min("n").alias("cut")).first()
-    cut = boundary["cut"] if boundary["kept"] > counters else 0
-    estimates = merged.select("word", F.greatest(F.col("n") - F.lit(cut or 0), F.lit(0))
-                              .cast("bigint").alias("word_count"))
-    return top_k(estimates, by_word_count(), k).select("word", "word_count")
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").alias("word_count"))
+            .orderBy(F.desc("word_count"), "word"))

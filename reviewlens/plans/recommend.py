@@ -87,7 +87,9 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     (lists.repartition("request_id").sortWithinPartitions("request_id", "user_id", "rank")
      .write.mode("errorifexists").parquet(f"{folder}/lists"))
     stored = spark.read.parquet(f"{folder}/lists")
-    write_text_reports(rec.recommendation_lines(resolved, stored.select("user_id", "rank", "product_id")),
+    # A user named in several requests has the same list in each; the reports need it once.
+    per_user = stored.select("user_id", "rank", "product_id").distinct()
+    write_text_reports(rec.recommendation_lines(resolved, per_user),
                        f"{folder}/reports")
     return stored
 

@@ -113,7 +113,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern on the session's file system (local or remote)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 __all__ = [
     "build_session", "checkpoint_dir", "reliable_checkpoint", "session_conf", "output_root",
-    "run_folder", "local_path", "path_exists",
+    "run_folder", "local_path", "path_exists", "matching_paths",
 ]

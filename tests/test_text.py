@@ -54,14 +54,13 @@ def test_counts_keep_empty_tokens(spark):
     assert ops.top_words_in_top_products(df, 0, 5).count() == 0
 
 
-@pytest.mark.parametrize("counters", [2000, 150])
-def test_approx_top_words_error_bounds(spark, sf_medium, counters):
+@pytest.mark.parametrize("tracked", [100_000, 5_000])
+def test_approx_top_words_error_bounds(spark, sf_medium, tracked):
     reviews = jobs.reviews(spark, sf_medium).repartition(6)
     exact = {r.word: r.word_count for r in ops.word_counts(reviews).collect()}
-    total = sum(exact.values())
     k = 100
-    got = ops.approx_top_words(reviews, k, counters).collect()
-    bound = total / (counters + 1)
+    got = ops.approx_top_words(reviews, k, tracked).collect()
+    bound = 0.001 * sum(exact.values())
     assert len(got) == min(k, len(exact))
     assert all(abs(r.word_count - exact[r.word]) <= bound for r in got)
     kth = sorted(exact.values(), reverse=True)[k - 1]
