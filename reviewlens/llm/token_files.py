@@ -14,6 +14,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import open_store, small_batches, stored
-from reviewlens.llm.token_counts import CACHE_SIZE, load_tokenizer
+from reviewlens.llm.token_counts import load_tokenizer
 from reviewlens.session import run_folder
 
 END_ID = 1
 SAMPLE = 64
+KNOWN_WORDS = 1_500_000
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 _HEADER = struct.Struct("<qqqB")  # count, least number, bytes of the high map, low bits
 
@@ -119,26 +121,33 @@ class WordIds:
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Ids of every text."""
-        split = [(text or b"").split() for text in texts]
-        if len(self.known) + len(self.letters) >= CACHE_SIZE:
+        # The tokenizer works in lower case; a special token must keep the case it has.
+        split = [(text if b"<|" in text else text.lower()).split() if text else [] for text in texts]
+        if len(self.known) + len(self.letters) >= KNOWN_WORDS:
             self.known, self.letters = {}, {b"": b""}
         parts = {}
         for word in set().union(*split).difference(self.known):
-            letters = word.rstrip(_PUNCTUATION)
+            letters = word if word.isalpha() else word.rstrip(_PUNCTUATION)
             if letters.isalpha() or not letters.isascii() and letters.decode().isalpha():
                 parts[word] = letters.lower(), word[len(letters):]
             else:
                 self.known[word] = self._alone(word)
         if new := list({letters for letters, _ in parts.values()}.difference(self.letters)):
             self._learn_letters(new)
-        for word, (letters, rest) in parts.items():
-            if rest not in self.letters:
-                self.letters[rest] = self._alone(rest)
-            self.known[word] = self.letters[letters] + self.letters[rest]
+        for rest in {rest for _, rest in parts.values()}.difference(self.letters):
+            self.letters[rest] = self._alone(rest)
+        ids = self.letters
+        self.known.update((word, ids[letters] + ids[rest] if rest else ids[letters]) for word, (letters, rest) in parts.items())
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str, kind: str) -> WordIds:
+    """The words known to this worker process, kept from task to task."""
+    return WordIds(path, kind)
+
+
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Encode every whole text and write the files, in ascending ``doc_id`` order.
 
@@ -158,7 +167,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = E
         store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         name, kind = f"{base}/{uuid.uuid4().hex}", f"<u{width}"
-        words, closing = WordIds(tokenizer_path, kind), np.array([end_id], kind).tobytes()
+        words, closing = word_ids(tokenizer_path, kind), np.array([end_id], kind).tobytes()
         sizes, ids = [], []
         with store.open_output_stream(f"{name}.ids") as out:
             for batch in batches:
