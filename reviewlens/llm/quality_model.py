@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import small_batches
+from reviewlens.llm.storage import document_keys, small_batches
 
 BUCKETS = 1 << 17
 DIMENSIONS = 16
@@ -108,10 +108,18 @@ def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, rate: flo
 
 def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, text_bytes: int = TRAINING_BYTES) -> QualityModel:
     """Fit on up to ``rows`` labelled documents of up to ``text_bytes`` bytes each,
-    chosen by a hash of their id.  These bounds hold for training alone."""
+    chosen by a hash of their id.  These bounds hold for training alone.
+
+    The documents are chosen by their keys; only the texts of those chosen,
+    whose number ``rows`` bounds, leave the tasks that read them.
+    """
+    keys = ["id_key", "text_key"]
     named = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = (documents.where(F.octet_length("text") <= text_bytes).select("doc_id", F.col("text").cast("binary").alias("text"))
-              .join(named, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(rows).toArrow())
+    short = documents.where(F.octet_length("text") <= text_bytes).select("doc_id", "text", *document_keys())
+    chosen = short.drop("text").join(named, "doc_id").select(*keys, "quality").distinct().orderBy(*keys).limit(rows)
+    sample = (short.join(F.broadcast(chosen), keys).groupBy(*keys)
+              .agg(F.first("quality").alias("quality"), F.first(F.col("text").cast("binary")).alias("text"))
+              .orderBy(*keys).toArrow())
     return train(sample.column("text").to_pylist(), sample.column("quality").to_pylist())
 
 
