@@ -4,10 +4,10 @@ Two reviewers are linked when both reviewed one product.  Reviewers are
 first numbered with dense int ids, and the graph is built with a self-join of
 distinct (product, reviewer) pairs on the product.  A product with many
 reviewers yields a quadratic number of pairs, so each product's reviewers are
-split into chunks of at most ``chunk`` reviewers: one side of the join is
-hashed into a chunk, the other side is repeated once per chunk, and the join
-key becomes (product, chunk).  A hot product's pairs are thereby produced by
-many tasks instead of one, and the edge set is the same for any chunk size.
+split into chunks of about ``chunk`` reviewers on both sides of the join, and
+the join key becomes (product, left chunk, right chunk).  A hot product's pairs
+are thereby produced by many tasks instead of one, and the edge set is the same
+for any chunk size.
 
 PageRank stores the edges once as adjacency lists keyed by source and runs
 each iteration as a co-partitioned join of ranks with those lists and a
@@ -18,7 +18,7 @@ most those iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import round5
@@ -33,7 +33,6 @@ CHECKPOINT_EVERY = 5
 EDGES_PER_PARTITION = 5_000_000
 ADJACENCY_CHUNK = 50_000
 HOT_SOURCE_EDGES = 1_000_000
-MAX_BROADCAST_SOURCES = 2_000_000
 HLL_LG_K = 14
 
 
@@ -42,24 +41,33 @@ def reviewer_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.select("product_id", "user_id").distinct()
 
 
+def _with_chunks(pairs: DataFrame, chunk: int, name: str) -> DataFrame:
+    """Per product, into how many chunks of about ``chunk`` reviewers its pairs are split."""
+    return pairs.groupBy("product_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / chunk)).cast("int").alias(name))
+
+
 def pair_reviewers(left: DataFrame, right: DataFrame, chunk: int = CO_REVIEW_CHUNK) -> DataFrame:
     """(src, dst) for every left pair and right pair of one product with different users.
 
-    Both inputs are distinct (product_id, user_id) pairs.  Products are split
-    into chunks of at most ``chunk`` left reviewers, so a hot product is
-    joined by many tasks.
+    Both inputs are distinct (product_id, user_id) pairs.  The reviewers of
+    both sides are split into chunks of about ``chunk``, and each left chunk
+    meets each right chunk under a key of its own, so one key never yields
+    more than about ``chunk`` squared pairs, however hot its product.
     """
-    chunks = (left.groupBy("product_id")
-              .agg(F.count(F.lit(1)).alias("_n"))
-              .select("product_id",
-                      F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk)).cast("int").alias("_chunks")))
+    chunks = _with_chunks(left, chunk, "_lefts").join(_with_chunks(right, chunk, "_rights"), "product_id")
+
+    def own(count: str) -> F.Column:
+        return F.pmod(F.xxhash64("user_id"), F.col(count)).cast("int")
+
+    def every(count: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
     lhs = left.join(chunks, "product_id").select(
-        "product_id", F.col("user_id").alias("src"),
-        F.pmod(F.xxhash64("user_id"), F.col("_chunks")).cast("int").alias("_chunk"))
+        "product_id", F.col("user_id").alias("src"), own("_lefts").alias("_left"), every("_rights").alias("_right"))
     rhs = right.join(chunks, "product_id").select(
-        "product_id", F.col("user_id").alias("dst"),
-        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk"))
-    return (lhs.join(rhs, ["product_id", "_chunk"])
+        "product_id", F.col("user_id").alias("dst"), every("_lefts").alias("_left"), own("_rights").alias("_right"))
+    return (lhs.join(rhs, ["product_id", "_left", "_right"])
             .filter(F.col("src") != F.col("dst"))
             .select("src", "dst"))
 
@@ -137,24 +145,18 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
 
     Sources with more than HOT_SOURCE_EDGES out-edges would make one task
     handle all of their edges every iteration, so their edges are instead
-    spread evenly over all partitions and joined with a broadcast of only
-    their ranks.  There are at most (edges / HOT_SOURCE_EDGES) such sources,
-    which bounds that broadcast; the count is checked before it is used.
+    split into slots of about that many, and their ranks are repeated once per
+    slot.  Both sides are hashed by (source, slot), for any number of such
+    sources.
     """
     spark = edges.sparkSession
     edges = reliable_checkpoint(edges)  # read for the degrees and again for the lists
     degree = reliable_checkpoint(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
-    hot = degree.filter(F.col("deg") > HOT_SOURCE_EDGES).select(F.col("src").alias("hot_src"))
-    n_hot = hot.count()
-    if n_hot > MAX_BROADCAST_SOURCES:
-        n_hot = 0
+    slots = F.ceil(F.col("deg") / HOT_SOURCE_EDGES).cast("int")
+    hot = degree.filter(F.col("deg") > HOT_SOURCE_EDGES).select(F.col("src").alias("vid"), slots.alias("slots"))
+    any_hot = not hot.isEmpty()
     with_degree = edges.join(degree, "src")
-    if n_hot:
-        is_hot = with_degree.join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left")
-        cold = is_hot.filter(F.col("hot_src").isNull()).drop("hot_src")
-        hot_edges = is_hot.filter(F.col("hot_src").isNotNull()).select("src", "dst", "deg")
-    else:
-        cold = with_degree
+    cold = with_degree.filter(F.col("deg") <= HOT_SOURCE_EDGES)
     chunked = cold.withColumn("_chunk", F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / ADJACENCY_CHUNK)))
     lists = reliable_checkpoint(chunked.groupBy("src", "_chunk").agg(
         F.first("deg").alias("deg"), F.collect_list("dst").alias("dsts")))
@@ -163,7 +165,10 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false",
                               "spark.sql.shuffle.partitions": str(parts)}):
         placed = reliable_checkpoint(lists.select("src", "deg", "dsts").repartition(parts, "src"))
-        spread = reliable_checkpoint(hot_edges.repartition(parts)) if n_hot else None
+        spread = reliable_checkpoint(
+            with_degree.filter(F.col("deg") > HOT_SOURCE_EDGES)
+            .select("src", F.pmod(F.xxhash64("dst"), slots).cast("int").alias("slot"), "dst", "deg")
+            .repartition(parts, "src", "slot")) if any_hot else None
         ranks = reliable_checkpoint(
             degree.select(F.col("src").alias("vid"), F.lit(1.0).alias("pagerank"))
             .repartition(parts, "vid"))
@@ -172,10 +177,10 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
             contributions = placed.join(current, placed.src == current.vid).select(
                 F.explode("dsts").alias("dst"), (F.col("pagerank") / F.col("deg")).alias("c"))
             if spread is not None:
-                hot_ranks = (ranks.join(F.broadcast(hot), F.col("vid") == F.col("hot_src"))
-                             .select("vid", "pagerank"))
+                hot_ranks = ranks.join(hot, "vid").select(
+                    F.col("vid").alias("src"), "pagerank", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
                 contributions = contributions.unionByName(
-                    spread.join(F.broadcast(hot_ranks), spread.src == hot_ranks.vid).select(
+                    spread.join(hot_ranks.hint("shuffle_hash"), ["src", "slot"]).select(
                         "dst", (F.col("pagerank") / F.col("deg")).alias("c")))
             ranks = contributions.groupBy("dst").agg(
                 (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("pagerank")
@@ -209,6 +214,35 @@ def top_by_pagerank(ranks: DataFrame, k: int = 100) -> DataFrame:
     return best.select("position", "user_id", "pagerank")
 
 
+def pagerank_lines(top: DataFrame) -> DataFrame:
+    """Report lines (line_no, line) of reviewers ranked by PageRank, ranks rounded to five decimals."""
+    digits = F.regexp_replace(round5("pagerank").cast("decimal(38,5)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return top.select(F.col("position").alias("line_no"), F.concat(
+        F.lit("PersonPageRank{UserId='"), "user_id", F.lit("', PageRank="), digits, F.lit("}")).alias("line"))
+
+
+def related_products(reviews: DataFrame, k: int = 10, anonymous: str = "unknown") -> DataFrame:
+    """Per product, the k products most similar to it by the reviewers they share.
+
+    Similarity is the shared reviewers' part of all reviewers of either
+    product; the ``anonymous`` reviewer names nobody and is left out.  Ties go
+    to the smaller id.  Products are paired within a reviewer as reviewers are
+    within a product, so a very active reviewer is split over many tasks too.
+    """
+    pairs = reliable_checkpoint(reviewer_pairs(reviews.filter(F.col("user_id") != anonymous)))
+    swapped = pairs.select(F.col("user_id").alias("product_id"), F.col("product_id").alias("user_id"))
+    shared = pair_reviewers(swapped, swapped).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared_reviewers"))
+    sizes = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    similar = (shared.join(sizes.select(F.col("product_id").alias("src"), F.col("n").alias("n_src")), "src")
+               .join(sizes.select(F.col("product_id").alias("dst"), F.col("n").alias("n_dst")), "dst")
+               .withColumn("similarity", F.col("shared_reviewers")
+                           / (F.col("n_src") + F.col("n_dst") - F.col("shared_reviewers"))))
+    order = Window.partitionBy("src").orderBy(F.desc("similarity"), F.asc("dst"))
+    return (similar.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
+            .select(F.col("src").alias("product_id"), "position", F.col("dst").alias("related_product_id"),
+                    "shared_reviewers", "similarity"))
+
+
 def approx_distinct_co_reviewers(reviews: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct co-reviewers per user, without building the edge list.
 

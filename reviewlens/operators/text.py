@@ -8,12 +8,13 @@ one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.expressions import tokens
+from reviewlens.functions.expressions import round5, tokens
 from reviewlens.operators.ranking import top_k
 from reviewlens.operators.ratings import top_products_by_review_count
+from reviewlens.session import reliable_checkpoint
 
 
 def by_word_count() -> list[F.Column]:
@@ -63,6 +64,25 @@ def word_counts_per_product(reviews: DataFrame) -> DataFrame:
                  F.sum("row").cast("bigint").alias("review_count")))
 
 
+def product_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, the k words that set its review texts apart (TF-IDF over products).
+
+    Words are the non-empty pieces between spaces.  A word weighs its
+    occurrences in the product times the logarithm of all products over those
+    whose texts hold it; words of every product are left out.
+    """
+    words = reviews.select("product_id", F.explode(F.filter(F.split("text", " "), lambda w: w != "")).alias("word"))
+    counts = reliable_checkpoint(words.groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("word_count")))
+    products = counts.agg(F.count_distinct("product_id")).first()[0]
+    spread = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("product_count"))
+              .filter(F.col("product_count") < products))
+    weight = round5(F.col("word_count") * F.log(F.lit(products) / F.col("product_count")))
+    order = Window.partitionBy("product_id").orderBy(F.desc("weight"), F.asc("word"))
+    return (counts.join(spread, "word").withColumn("weight", weight)
+            .withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
+            .select("product_id", "position", "word", "word_count", "product_count", "weight"))
+
+
 # --- approximate heavy hitters ------------------------------------------------------
 
 TRACKED_WORDS = 100_000

@@ -10,8 +10,8 @@ from reviewlens.operators import rating_model as rm_ops
 from reviewlens.operators import recommend as rec
 from reviewlens.operators import splits
 from reviewlens.operators.ratings import scored
-from reviewlens.session import run_folder
-from reviewlens.sources.sinks import write_text_reports
+from reviewlens.session import reliable_checkpoint, run_folder
+from reviewlens.sources.sinks import write_text_report, write_text_reports
 from reviewlens.sources.tables import holdout_reviews, recommend_requests, reviews
 
 SERVE_N = 10
@@ -104,6 +104,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/lists")
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products the top-10 lists of all training reviewers hold, and what share of all products."""
+    return rm_ops.recommendation_coverage(recommend_all_users(spark, data_dir), _train(spark, data_dir))
+
+
 def rating_model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the fitted model on held-out ratings of known reviewers and products."""
     train = _train(spark, data_dir)
@@ -128,6 +133,14 @@ def evaluate_recommender_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.mean_average_precision(model_average_precision(train, test)).select("map", "n_users")
 
 
+def write_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the MAP on the held-out reviews as a one-line text report; returns it with its line."""
+    result = evaluate_recommender_map(spark, data_dir).select("n_users", "map")
+    report = reliable_checkpoint(result.withColumn("line", F.concat(F.lit("Map score: "), F.col("map").cast("string"))))
+    write_text_report(report, run_folder(spark, "write_map_report"), order="line")
+    return report
+
+
 def evaluate_map_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split scored reviews 70:30 by time, fit on the earlier part, MAP on the later."""
     rows = _train(spark, data_dir)

@@ -46,6 +46,19 @@ SELECT product_id, word, count(*) AS word_count, count(DISTINCT rid) AS review_c
 FROM w GROUP BY product_id, word
 """
 
+PRODUCT_KEYWORDS_SQL = """
+WITH w AS (SELECT product_id, unnest(string_split(text, ' ')) AS word FROM reviews WHERE text IS NOT NULL),
+c AS (SELECT product_id, word, count(*) AS word_count FROM w WHERE word <> '' GROUP BY ALL),
+p AS (SELECT word, count(*) AS product_count FROM c GROUP BY word),
+n AS (SELECT count(DISTINCT product_id) AS n FROM c),
+s AS (SELECT product_id, word, word_count, product_count,
+             floor(word_count * ln(n / product_count) * 100000 + 0.5) / 100000 AS weight
+      FROM c JOIN p USING (word), n WHERE product_count < n)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY weight DESC, word) AS INTEGER) AS position,
+       word, word_count, product_count, weight
+FROM s QUALIFY position <= 10
+"""
+
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent tokens in review texts."""
@@ -65,3 +78,8 @@ def word_counts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent tokens with approximate counts from bounded per-task summaries."""
     return ops.approx_top_words(reviews(spark, data_dir), TOP_WORDS_K)
+
+
+def product_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each product's reviews apart from those of others."""
+    return ops.product_keywords(reviews(spark, data_dir))

@@ -14,6 +14,8 @@ CASES = [
     (jobs.co_reviewer_degree, jobs.CO_REVIEWER_DEGREE_SQL),
     (jobs.reviewer_pagerank, jobs.REVIEWER_PAGERANK_SQL),
     (jobs.rank_reviewers_by_pagerank, jobs.RANK_REVIEWERS_BY_PAGERANK_SQL),
+    (jobs.write_pagerank_report, jobs.WRITE_PAGERANK_REPORT_SQL),
+    (jobs.related_products, jobs.RELATED_PRODUCTS_SQL),
     (jobs.top_reviewers_five_star_pagerank, jobs.TOP_REVIEWERS_FIVE_STAR_PAGERANK_SQL),
 ]
 

@@ -110,3 +110,21 @@ def test_training_error_is_below_the_mean_baseline(spark, sf_medium):
     assert factors.filter(F.size("factors") != 10).count() == 0
     n_ids = train.select("user_id").distinct().count() + train.select("product_id").distinct().count()
     assert factors.count() == n_ids == factors.select("kind", "id").distinct().count()
+
+
+def test_coverage_counts_the_lists_of_every_product(spark):
+    train = spark.createDataFrame([(p,) for p in "abcda"], "product_id string")
+    lists = spark.createDataFrame([("u", "b"), ("v", "b"), ("v", "c"), ("w", "a")], "user_id string, product_id string")
+    rows = sorted(rm_ops.recommendation_coverage(lists, train).collect(), key=lambda r: r.position)
+    assert [tuple(r) for r in rows] == [("b", 1, 2, 0.75), ("a", 2, 1, 0.75), ("c", 3, 1, 0.75), ("d", 4, 0, 0.75)]
+
+
+def test_map_report_reads_back(spark, odd_dir, tmp_path):
+    spark.conf.set("spark.reviewlens.output.dir", str(tmp_path))
+    try:
+        report = jobs.write_map_report(spark, odd_dir).first()
+    finally:
+        spark.conf.unset("spark.reviewlens.output.dir")
+    assert float(report.line.removeprefix("Map score: ")) == report.map
+    written = [r.value for r in spark.read.text(f"{tmp_path}/write_map_report/*").collect()]
+    assert written == [report.line]

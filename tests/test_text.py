@@ -14,6 +14,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (jobs.top_words, jobs.TOP_WORDS_SQL),
     (jobs.top_words_in_top_products, jobs.TOP_WORDS_IN_TOP_PRODUCTS_SQL),
+    (jobs.product_keywords, jobs.PRODUCT_KEYWORDS_SQL),
     (jobs.word_counts_per_product, jobs.WORD_COUNTS_PER_PRODUCT_SQL),
 ]
 
