@@ -10,8 +10,9 @@ both steps are linear, a trained model is one number per hashed row.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
@@ -34,6 +35,7 @@ TRAINING_BYTES = 20_000
 KEPT_SCORE = 0.3
 AGAIN = b" "
 CACHE_SIZE = 1_000_000
+TRAINING_CACHE = 50_000
 
 
 def word_rows(word: bytes) -> list[int]:
@@ -59,7 +61,7 @@ def _features(text: bytes, known: dict[bytes, np.ndarray]) -> tuple[np.ndarray,
     parts = []
     for word in counts:
         if word not in known:
-            known[word] = np.array(word_rows(word), np.int64)
+            known[word] = np.array(word_rows(word), np.int32)
         parts.append(known[word])
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     share = np.fromiter(counts.values(), np.float64, len(parts)) / sizes / counts.total()
@@ -67,6 +69,23 @@ def _features(text: bytes, known: dict[bytes, np.ndarray]) -> tuple[np.ndarray,
     return rows, np.bincount(place, np.repeat(share, sizes)).astype(np.float32)
 
 
+def _examples(texts: Iterable[bytes], labels: Iterable[int]) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Features and label of every text with a word, as views of two long arrays."""
+    known: dict[bytes, np.ndarray] = {}
+    rows, weights, stops, kept = array("i"), array("f"), [0], []
+    for text, label in zip(texts, labels):
+        if text.split():
+            if len(known) >= TRAINING_CACHE:
+                known.clear()
+            own_rows, own_weights = _features(text, known)
+            rows.frombytes(own_rows.tobytes())
+            weights.frombytes(own_weights.tobytes())
+            stops.append(len(rows))
+            kept.append(label)
+    all_rows, all_weights = np.asarray(rows), np.asarray(weights)
+    return [(all_rows[a:b], all_weights[a:b], label) for a, b, label in zip(stops, stops[1:], kept)]
+
+
 @dataclass
 class QualityModel:
     """Per row its share in the log odds of the good class, and their constant part."""
@@ -75,18 +94,17 @@ class QualityModel:
     constant: float
 
 
-def train(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> QualityModel:
+def train(texts: Iterable[bytes], labels: Iterable[int], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> QualityModel:
     """Fit on the given texts; without any, every score is one half.
 
     Each table row and the layer divide their steps by the root of their summed
     squared gradients, so that rare subwords learn as fast as common ones.
     """
+    examples = _examples(texts, labels)
     random = np.random.default_rng(seed)
     table = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = random.uniform(-0.5, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     constant, past, layer_past = np.zeros(2, np.float32), np.full(BUCKETS, 1e-12, np.float32), 1e-6
-    known: dict[bytes, np.ndarray] = {}
-    examples = [(*_features(text, known), label) for text, label in zip(texts, labels) if text.split()]
     for _ in range(epochs):
         for i in random.permutation(len(examples)):
             rows, weights, label = examples[i]
@@ -120,7 +138,7 @@ def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     sample = (short.join(F.broadcast(chosen), keys).groupBy(*keys)
               .agg(F.first("quality").alias("quality"), F.first(F.col("text").cast("binary")).alias("text"))
               .orderBy(*keys).toArrow())
-    return train(sample.column("text").to_pylist(), sample.column("quality").to_pylist())
+    return train((text.as_py() for text in sample.column("text")), sample.column("quality").to_pylist())
 
 
 class WordOdds(dict):
