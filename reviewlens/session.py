@@ -13,12 +13,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.reviewlens.output.dir"
 
 # Settings every job relies on: adaptive execution (runtime join choice,
-# partition coalescing and skew splitting) and UTC for any date rendering.
+# partition coalescing and skew splitting), UTC for any date rendering, and
+# stream state on disk, since it grows with the products, words and reviewers seen.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reviewlens.session import RECOMMENDED_CONF
+
 
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -21,9 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (SparkSession.builder.master("local[*]")
                .appName("reviewlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
+               .config(map=RECOMMENDED_CONF)
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
