@@ -4,8 +4,9 @@ Statistics of the texts that pass the limits are transformed to roughly
 symmetric values.  For each language and source the minimum covariance
 determinant is approached by concentration steps: mean and covariance of the
 share of documents nearest to the last estimate, starting from medians and
-quartiles.  Documents at a large Mahalanobis distance are rejected.  Everything
-runs as built-in expressions and aggregates.
+quartiles.  Documents at a large Mahalanobis distance are rejected.  Small
+groups have no estimate of their own and are held against that of all documents.
+Everything runs as built-in expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from reviewlens.llm.storage import document_keys, stored
 MIN_WORDS = 50
 STEPS = 3
 SHARE = 0.75  # of a group's documents behind an estimate
-MIN_GROUP = 200  # smaller groups are judged together
+MIN_GROUP = 200  # smaller groups are held against the estimate of all documents
+ALL = 0  # the pool of all documents
 CUTOFF = 50.0  # squared distance; the 0.999 quantile for normal values is 20.5
 MEDIAN_DISTANCE = 4.351  # of a squared distance in five dimensions, for normal values
 # Added to the standard deviation of each value, so that a group of like texts doesn't reject a slightly different one.
@@ -90,8 +92,8 @@ def outlier_distances(rows: DataFrame, values: list[str]) -> DataFrame:
     placed = rows.join(estimate, "pool").select(*rows.columns, _distance(values).alias("distance"))
     # A covariance of the nearest share is too small; the median distance sets it right.
     scale = stored(placed.groupBy("pool").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"),
-        F.count("*").alias("members")), "outlier-scales")
+        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale")),
+        "outlier-scales")
     return placed.join(scale, "pool").withColumn("distance", F.col("distance") / F.col("scale"))
 
 
@@ -100,10 +102,9 @@ def judge_texts(documents: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of the words lie in
     three-word windows that the text repeats.  The others are kept unless they
-    are outliers among the documents of their language and source; groups of
-    fewer than ``MIN_GROUP`` documents are judged together, and if these are
-    fewer still, all are kept.  Null texts have no words; null languages and
-    sources are groups of their own.
+    are outliers among the documents of their language and source or, if these
+    are fewer than ``MIN_GROUP``, among all documents within the limits.  Null
+    texts have no words; null languages and sources are groups of their own.
     """
     rows = stored(text_statistics(documents).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
@@ -113,12 +114,13 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     large = stored(passed.groupBy(group.alias("pool")).count().where(F.col("count") >= MIN_GROUP), "outlier-groups")
     share = [("word_chars", "n_words"), ("n_symbols", "word_chars"), ("n_dup_lines", "n_words"), ("n_repeat_words", "n_words")]
     ratios = [F.col(a) / F.greatest(F.col(b), F.lit(1)) for a, b in share]
+    own = F.when(F.col("count").isNotNull(), F.col("pool")).otherwise(ALL)
     values = passed.withColumn("pool", group).join(large, "pool", "left").select(
-        "id_key", "text_key", F.when(F.col("count").isNotNull(), F.col("pool")).otherwise(0).alias("pool"),
+        "id_key", "text_key", own.alias("own"), F.explode(F.array_distinct(F.array(own, F.lit(ALL).cast("bigint")))).alias("pool"),
         F.log("n_words").alias("x0"), (3 * F.log(ratios[0])).alias("x1"), (10 * F.sqrt(ratios[1])).alias("x2"),
         F.log1p(10 * ratios[2]).alias("x3"), F.log1p(10 * ratios[3]).alias("x4"))
     judged = outlier_distances(stored(values, "outlier-values"), [f"x{i}" for i in range(5)])
-    outliers = stored(judged.where((F.col("distance") > CUTOFF) & (F.col("members") >= MIN_GROUP))
+    outliers = stored(judged.where((F.col("distance") > CUTOFF) & (F.col("pool") == F.col("own")))
                       .select("id_key", "text_key").distinct().withColumn("outlier", F.lit(True)), "outliers")
     return rows.join(outliers, ["id_key", "text_key"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

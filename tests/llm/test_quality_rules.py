@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from reviewlens.llm.quality_rules import judge_texts
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "tesu", "ra") for b in ("n", "ri", "to", "vel", "s", "mano")]
@@ -46,3 +48,13 @@ def test_few_documents_are_not_outliers(documents):
     got = judge_texts(documents([(1, prose(pick, 80)), (2, prose(pick, 90) + "#" * 500)])).collect()
     assert [r.kept for r in got] == [True, True]
     assert judge_texts(documents([])).collect() == []
+
+
+@pytest.mark.parametrize("others", [40, 300])
+def test_small_groups_are_held_against_all_documents(documents, others):
+    pick = random.Random(6)
+    rows = [(i, prose(pick, pick.randrange(60, 300)), "web") for i in range(others)]
+    rows += [(1000 + i, prose(pick, pick.randrange(60, 300)), "rare") for i in range(5)]
+    rows += [(2000 + i, prose(pick, 100) + "#$%" * 40, "rare") for i in range(8)]  # made-up junk
+    got = judge_texts(documents(rows)).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(2000, 2008))
