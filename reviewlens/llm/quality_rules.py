@@ -24,7 +24,9 @@ ALL = 0  # the pool of all documents
 CUTOFF = 50.0  # squared distance; the 0.999 quantile for normal values is 20.5
 MEDIAN_DISTANCE = 4.351  # of a squared distance in five dimensions, for normal values
 # Added to the standard deviation of each value, so that a group of like texts doesn't reject a slightly different one.
-SPREADS = (0.5, 0.5, 0.3, 0.3, 0.3)
+SPREADS = (0.5, 0.5, 0.3, 1.0, 1.0)
+# Words added to a text's length where repeats are set against it: one repeated line says little about a short text.
+PADDING = 100
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -112,13 +114,14 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     passed = rows.where("NOT base_failed")
     group = F.xxhash64(F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0")))
     large = stored(passed.groupBy(group.alias("pool")).count().where(F.col("count") >= MIN_GROUP), "outlier-groups")
-    share = [("word_chars", "n_words"), ("n_symbols", "word_chars"), ("n_dup_lines", "n_words"), ("n_repeat_words", "n_words")]
+    share = [("word_chars", "n_words"), ("n_symbols", "word_chars")]
     ratios = [F.col(a) / F.greatest(F.col(b), F.lit(1)) for a, b in share]
+    padded = F.col("n_words") + PADDING
     own = F.when(F.col("count").isNotNull(), F.col("pool")).otherwise(ALL)
     values = passed.withColumn("pool", group).join(large, "pool", "left").select(
         "id_key", "text_key", own.alias("own"), F.explode(F.array_distinct(F.array(own, F.lit(ALL).cast("bigint")))).alias("pool"),
         F.log("n_words").alias("x0"), (3 * F.log(ratios[0])).alias("x1"), (10 * F.sqrt(ratios[1])).alias("x2"),
-        F.log1p(10 * ratios[2]).alias("x3"), F.log1p(10 * ratios[3]).alias("x4"))
+        (100 * F.col("n_dup_lines") / padded).alias("x3"), (20 * F.col("n_repeat_words") / padded).alias("x4"))
     judged = outlier_distances(stored(values, "outlier-values"), [f"x{i}" for i in range(5)])
     outliers = stored(judged.where((F.col("distance") > CUTOFF) & (F.col("pool") == F.col("own")))
                       .select("id_key", "text_key").distinct().withColumn("outlier", F.lit(True)), "outliers")

@@ -58,3 +58,19 @@ def test_small_groups_are_held_against_all_documents(documents, others):
     rows += [(2000 + i, prose(pick, 100) + "#$%" * 40, "rare") for i in range(8)]  # made-up junk
     got = judge_texts(documents(rows)).collect()
     assert {r.doc_id for r in got if not r.kept} == set(range(2000, 2008))
+
+
+def test_repeats_count_by_text_length(documents):
+    pick = random.Random(7)
+
+    def text(n):  # two syllable words in one, so that hardly any three words recur by chance
+        return " ".join(pick.choice(WORDS) + pick.choice(WORDS) for _ in range(n))
+
+    rows = [(i, text(pick.randrange(60, 1500))) for i in range(300)]
+    line = text(15)
+    rows.append((1000, f"{line}\n{text(50)}\n{line}"))  # one repeated line in a short text
+    lines = [text(10) for _ in range(12)]
+    rows.append((2000, "\n".join([*lines * 4, text(560)])))  # a long text with just under half its words repeated
+    got = {r.doc_id: r for r in judge_texts(documents(rows)).collect()}
+    assert not got[1000].base_failed and not got[2000].base_failed
+    assert [i for i, r in got.items() if not r.kept] == [2000]
