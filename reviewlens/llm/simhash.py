@@ -10,16 +10,16 @@ one bit by which a partner may differ, and is compared with those it meets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.storage import small_batches, stored
+from reviewlens.llm.storage import document_keys, small_batches, stored
 
 HASH_SEED = 42
 HALF_BITS = 31
@@ -49,17 +49,19 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(starts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed 64-bit number, one row per document."""
+def fingerprints(documents: DataFrame, shingle_words: int = 3, keys: Iterable[Column] = ()) -> DataFrame:
+    """``doc_id``, its fingerprint as a signed 64-bit number and the given bigint keys, one row per document."""
     small_batches(documents.sparkSession)
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), *keys)
+    names = rows.columns[2:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "print", *names])
 
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id bigint, print bigint")
+    return rows.mapInArrow(run, ", ".join(f"{name} bigint" for name in ["doc_id", "print", *names]))
 
 
 def _anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,6 +180,14 @@ def print_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
     return links.union(pairs.groupBy("anchor", "low", "high").applyInArrow(between, "a bigint, b bigint"))
 
 
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every distinct fingerprint with its smallest ``doc_id`` and the ``root`` of its group."""
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    roots = connected_components(print_links(distinct, max_bits))
+    return stored(distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
+                  .select("print", "first_id", F.coalesce("component", "print").alias("root")), "simhash-roots")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -189,10 +199,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     smallest ``doc_id`` that can be reached (null only if all are null).
     """
     prints = stored(fingerprints(documents, shingle_words), "simhash-prints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = connected_components(print_links(distinct, max_bits))
-    rooted = stored(distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
-                    .select("print", "first_id", F.coalesce("component", "print").alias("root")), "simhash-roots")
+    rooted = _rooted(prints, max_bits)
     smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-smallest")
     groups = stored(rooted.join(smallest, "root").select("print", "component_id"), "simhash-groups")
     return prints.join(groups, "print").select(
@@ -200,11 +207,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep of every group of near duplicates the document with the smallest id.
+    """Keep one row of every group of near duplicates: the smallest id, then the smallest text hash.
 
-    Rows repeated under one id count as one document and stay together, as do
-    rows without an id.
+    Rows without an id come last.  Of rows that repeat both id and text any one stays.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "simhash-copies")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    keys = ["id_key", "text_key"]
+    prints = stored(fingerprints(documents, shingle_words, document_keys()), "simhash-prints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "id_key"))
+    firsts = prints.groupBy("print").agg(first.alias("first"))
+    rooted = stored(_rooted(prints, max_bits).select("print", "root").join(firsts, "print"), "simhash-firsts")
+    chosen = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "simhash-chosen")
+    groups = stored(rooted.select("print", "root").join(chosen, "root").select(
+        "print", F.col("first.id_key").alias("first_id_key"), F.col("first.text_key").alias("first_text_key")), "simhash-groups")
+    stays = (F.col("id_key") == F.col("first_id_key")) & (F.col("text_key") == F.col("first_text_key"))
+    others = stored(prints.join(groups, "print").groupBy(*keys).agg(F.first(stays).alias("stays"), F.count("*").alias("rows"))
+                    .where("NOT stays OR rows > 1"), "simhash-others")
+    repeated = stored(others.where("stays").select(*keys), "simhash-repeated")
+    keyed = documents.withColumns(dict(zip(keys, document_keys())))
+    kept = keyed.join(others.select(*keys), keys, "left_anti").select(documents.columns)
+    if repeated.isEmpty():
+        return kept
+    return kept.union(keyed.join(repeated, keys, "left_semi").dropDuplicates(keys).select(documents.columns))

@@ -93,6 +93,15 @@ def test_one_of_each_group_stays(documents):
     assert {r.doc_id for r in kept.collect()} == {3, 9, None}
 
 
+def test_one_row_stays_where_ids_are_missing_or_shared(documents):
+    table = documents([(None, "the same words again"), (None, "the same words again"), (None, "The same words again"),
+                       (1, "one more text of its own"), (7, "one more text of its own"), (7, "nothing like the others here"),
+                       (8, "a row that came twice"), (8, "a row that came twice")])
+    kept = [(r.doc_id, r.text.lower()) for r in drop_near_duplicates(table).collect()]
+    assert sorted(kept, key=str) == [(1, "one more text of its own"), (7, "nothing like the others here"),
+                                     (8, "a row that came twice"), (None, "the same words again")]
+
+
 def test_empty_tables(documents):
     assert near_duplicates(documents([])).collect() == []
     assert drop_near_duplicates(documents([])).collect() == []
