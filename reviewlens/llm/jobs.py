@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each applies one operator to a whole table.
 
 The folder holds ``documents`` (``doc_id, text, lang, source, n_chars``),
-``labels`` (``doc_id, quality``), ``benchmark`` (``item_id, text``) and
+``labels`` (``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``) and
 ``pages`` (``page_id, url, html``) as Parquet.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.collocations import collocations
 from reviewlens.llm.decontamination import find_items
 from reviewlens.llm.mixing import mix_report
 from reviewlens.llm.quality_model import classify_quality
@@ -18,6 +19,7 @@ from reviewlens.llm.repeats import remove_repeats
 from reviewlens.llm.simhash import near_duplicates
 from reviewlens.llm.token_counts import count_tokens
 from reviewlens.llm.token_files import read_token_files, tokenizer_file, write_token_files
+from reviewlens.llm.toxicity import classify_toxicity
 from reviewlens.llm.url_filter import judge_urls
 from reviewlens.llm.warc import normalise_archives, read_archives, write_archives
 
@@ -91,3 +93,14 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items found."""
     return find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
         "doc_id", "item_id", "cosine", "share")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels of two thirds."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return classify_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), third)
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
