@@ -135,30 +135,48 @@ def _texts(relation: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> D
     return stored(relation.mapInArrow(run, "keys array<bigint>"), "phrase-relation")
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The keys of many texts at once."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch.column(0).flatten().to_numpy())
+        size += len(parts[-1])
+        if size > MERGED_AT_ONCE:
+            yield np.concatenate(parts)
+            parts, size = [], 0
+    if size:
+        yield np.concatenate(parts)
+
+
 def _grouped(relation: DataFrame, least: int) -> DataFrame:
-    """Frequent phrases one word longer than those of the relation: ``key``, ``n`` and the keys of
-    their parts without the last (``head``) and without the first word (``tail``)."""
+    """Count the phrases one word longer than those of the relation; ``key, n`` of the frequent ones.
+
+    Most phrases met here are rare, so nothing but key and count is shuffled,
+    the keys in ascending order, which compresses well.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-            heads = np.concatenate(parts)
+        for heads in _runs(batches):
             phrases = merged(heads)
-            at = np.flatnonzero(phrases)
-            found, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(heads[at[first]]), pa.array(heads[at[first] + 1])],
-                                              ["key", "n", "head", "tail"])
+            found, n = np.unique(phrases[phrases != 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
-        parts, size = [], 0
-        for batch in batches:
-            parts.append(batch.column(0).flatten().to_numpy())
-            size += len(parts[-1])
-            if size > MERGED_AT_ONCE:
-                yield counted(parts)
-                parts, size = [], 0
-        if size:
-            yield counted(parts)
+    return stored(relation.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= least), "phrase-groups")
+
+
+def _parts(relation: DataFrame, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """For the phrases that ``keep`` leaves, the keys of their parts without the last (``head``) and
+    without the first word (``tail``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for heads in _runs(batches):
+            phrases = keep(merged(heads))
+            at = np.flatnonzero(phrases)
+            found, first = np.unique(phrases[at], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(heads[at[first]]), pa.array(heads[at[first] + 1])],
+                                             ["key", "head", "tail"])
 
-    return stored(relation.mapInArrow(run, "key bigint, n bigint, head bigint, tail bigint").groupBy("key")
-                  .agg(F.sum("n").alias("n"), F.min("head").alias("head"), F.min("tail").alias("tail")).where(F.col("n") >= least), "phrase-groups")
+    return relation.mapInArrow(run, "key bigint, head bigint, tail bigint").groupBy("key").agg(
+        F.min("head").alias("head"), F.min("tail").alias("tail"))
 
 
 def _semi_join(frequent: DataFrame, most_bits: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -205,13 +223,13 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     relation = _texts(words.where("keys IS NOT NULL").select("keys"), _semi_join(tables[0], most_bits))
     for length in range(2, longest + 1):
         groups = _grouped(relation, least)
+        keep = _semi_join(groups, most_bits)
         head = tables[-1].select(F.col("key").alias("head"), "lang", "phrase", "firsts")
         tail = tables[-1].select(F.col("key").alias("tail"), "lasts", "last")
-        tables.append(stored(groups.join(head, "head").join(tail, "tail").select(
+        tables.append(stored(groups.join(_parts(relation, keep), "key").join(head, "head").join(tail, "tail").select(
             "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "n", F.concat("firsts", F.array("n")).alias("firsts"),
             F.concat("lasts", F.array("n")).alias("lasts"), "last", "key", "head", "tail"), "phrases"))
         if length < longest:
-            keep = _semi_join(groups, most_bits)
             relation = _texts(relation, lambda keys, keep=keep: keep(merged(keys)))
     return tables, counts.groupBy("lang").agg(F.sum("n").alias("total"))
 
