@@ -130,9 +130,13 @@ def pagerank(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping: f
 
 
 def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, damping: float = DAMPING,
-                     checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+                     checkpoint_every: int = CHECKPOINT_EVERY, sizes: DataFrame | None = None) -> DataFrame:
     """PageRank of distinct int edges (src, dst); returns (vid, pagerank).
 
+    With ``sizes`` (vid, size) every vertex stands for that many equal ones: an
+    edge joins all members of both ends, and an edge from a vertex to itself
+    joins each member to the others.  The rank is that of one member.
+
     Edges are stored once as adjacency lists (src, out-degree, destinations),
     split into lists of at most ADJACENCY_CHUNK ids, hash-partitioned by source
     and checkpointed.  Ranks stay hash-partitioned on the vertex with the same
@@ -151,23 +155,31 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
     """
     spark = edges.sparkSession
     edges = reliable_checkpoint(edges)  # read for the degrees and again for the lists
-    degree = reliable_checkpoint(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
-    slots = F.ceil(F.col("deg") / HOT_SOURCE_EDGES).cast("int")
-    hot = degree.filter(F.col("deg") > HOT_SOURCE_EDGES).select(F.col("src").alias("vid"), slots.alias("slots"))
+    if sizes is None:
+        degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("deg")).withColumn("size", F.lit(1))
+        sent = F.col("pagerank") / F.col("deg")
+    else:
+        members = F.sum(F.col("size") - (F.col("src") == F.col("dst")).cast("int"))
+        degree = (edges.join(sizes.withColumnRenamed("vid", "dst"), "dst").groupBy("src").agg(F.count(F.lit(1)).alias("n"), members.alias("deg"))
+                  .join(sizes.withColumnRenamed("vid", "src"), "src"))
+        sent = F.col("pagerank") / F.col("deg") * (F.col("size") - (F.col("src") == F.col("dst")).cast("int"))
+    degree = reliable_checkpoint(degree)
+    slots = F.ceil(F.col("n") / HOT_SOURCE_EDGES).cast("int")
+    hot = degree.filter(F.col("n") > HOT_SOURCE_EDGES).select(F.col("src").alias("vid"), slots.alias("slots"))
     any_hot = not hot.isEmpty()
     with_degree = edges.join(degree, "src")
-    cold = with_degree.filter(F.col("deg") <= HOT_SOURCE_EDGES)
-    chunked = cold.withColumn("_chunk", F.pmod(F.xxhash64("dst"), F.ceil(F.col("deg") / ADJACENCY_CHUNK)))
+    cold = with_degree.filter(F.col("n") <= HOT_SOURCE_EDGES)
+    chunked = cold.withColumn("_chunk", F.pmod(F.xxhash64("dst"), F.ceil(F.col("n") / ADJACENCY_CHUNK)))
     lists = reliable_checkpoint(chunked.groupBy("src", "_chunk").agg(
-        F.first("deg").alias("deg"), F.collect_list("dst").alias("dsts")))
-    n_edges = degree.agg(F.sum("deg")).first()[0] or 0
+        F.first("deg").alias("deg"), F.first("size").alias("size"), F.collect_list("dst").alias("dsts")))
+    n_edges = degree.agg(F.sum("n")).first()[0] or 0
     parts = loop_partitions(n_edges, spark.sparkContext.defaultParallelism)
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false",
                               "spark.sql.shuffle.partitions": str(parts)}):
-        placed = reliable_checkpoint(lists.select("src", "deg", "dsts").repartition(parts, "src"))
+        placed = reliable_checkpoint(lists.select("src", "deg", "size", "dsts").repartition(parts, "src"))
         spread = reliable_checkpoint(
-            with_degree.filter(F.col("deg") > HOT_SOURCE_EDGES)
-            .select("src", F.pmod(F.xxhash64("dst"), slots).cast("int").alias("slot"), "dst", "deg")
+            with_degree.filter(F.col("n") > HOT_SOURCE_EDGES)
+            .select("src", F.pmod(F.xxhash64("dst"), slots).cast("int").alias("slot"), "dst", "deg", "size")
             .repartition(parts, "src", "slot")) if any_hot else None
         ranks = reliable_checkpoint(
             degree.select(F.col("src").alias("vid"), F.lit(1.0).alias("pagerank"))
@@ -175,13 +187,13 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
         for i in range(1, iterations + 1):
             current = ranks.hint("shuffle_hash")
             contributions = placed.join(current, placed.src == current.vid).select(
-                F.explode("dsts").alias("dst"), (F.col("pagerank") / F.col("deg")).alias("c"))
+                "src", "pagerank", "deg", "size", F.explode("dsts").alias("dst")).select("dst", sent.alias("c"))
             if spread is not None:
                 hot_ranks = ranks.join(hot, "vid").select(
                     F.col("vid").alias("src"), "pagerank", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
                 contributions = contributions.unionByName(
                     spread.join(hot_ranks.hint("shuffle_hash"), ["src", "slot"]).select(
-                        "dst", (F.col("pagerank") / F.col("deg")).alias("c")))
+                        "dst", sent.alias("c")))
             ranks = contributions.groupBy("dst").agg(
                 (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("pagerank")
             ).withColumnRenamed("dst", "vid")
@@ -190,15 +202,38 @@ def pagerank_indexed(edges: DataFrame, iterations: int = PAGERANK_ITERATIONS, da
     return ranks
 
 
+def reviewer_classes(pairs: DataFrame) -> DataFrame:
+    """Group reviewers who reviewed exactly the same products: ``user_id, member_of, size``.
+
+    ``member_of`` is the smallest user id of the class.  Sets are compared by
+    their size and two 64-bit digests that don't depend on the order, so no reviewer's products are gathered.
+    """
+    keys = ["products", "digest", "other"]
+    sets = reliable_checkpoint(pairs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("products"), F.bit_xor(F.xxhash64("product_id")).alias("digest"),
+        F.bit_xor(F.xxhash64(F.lit("other"), "product_id")).alias("other")))
+    classes = sets.groupBy(*keys).agg(F.min("user_id").alias("member_of"), F.count(F.lit(1)).alias("size"))
+    return sets.join(classes, keys).select("user_id", "member_of", "size")
+
+
 def co_review_pagerank(reviews: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
     """PageRank of the co-review graph of ``reviews``: (user_id, pagerank).
 
-    The self-join, the edge list and every iteration work on int ids; names
-    are joined back once at the end.
+    Reviewers of the same set of products have the same neighbours and hence
+    equal ranks, so the graph has one vertex for each such class, with its
+    size.  However many people review one product only, they need no pairs
+    among them.  The self-join, the edge list and every iteration work on int
+    ids; names are joined back once at the end.
     """
-    ids, edges = co_review_int_edges(reviews)
-    ranks = pagerank_indexed(edges, iterations)
-    return ranks.join(ids, "vid").select("user_id", "pagerank")
+    pairs = reliable_checkpoint(reviewer_pairs(reviews))
+    classes = reliable_checkpoint(reviewer_classes(pairs))
+    first = classes.filter(F.col("user_id") == F.col("member_of")).select("user_id", "size")
+    ids, edges = co_review_int_edges(pairs.join(first, "user_id", "left_semi"))
+    sizes = reliable_checkpoint(ids.join(first, "user_id").select("vid", "size"))
+    own = sizes.filter(F.col("size") > 1).select(F.col("vid").alias("src"), F.col("vid").alias("dst"))
+    ranks = pagerank_indexed(edges.union(own), iterations, sizes=sizes)
+    named = ranks.join(ids, "vid").select(F.col("user_id").alias("member_of"), "pagerank")
+    return classes.join(named, "member_of").select("user_id", "pagerank")
 
 
 def loop_partitions(n_edges: int, cores: int) -> int:

@@ -17,6 +17,8 @@ from reviewlens.sources.tables import holdout_reviews, recommend_requests, revie
 SERVE_N = 10
 EVALUATION_DEPTH = ev.EVALUATION_DEPTH
 SPLIT_SEED = 42
+TUNED_RANKS = (5, 10, 20)
+TUNED_REG_PARAMS = (0.01, 0.1, 0.3)
 
 USER_ID_INDEX_SQL = """
 SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS user_idx
@@ -104,6 +106,30 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/lists")
 
 
+def recommend_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10 products for every reviewer who first appears in the held-out reviews, without fitting again."""
+    train = _train(spark, data_dir)
+    model = rm_ops.fit_rating_model(train)
+    return rm_ops.recommend_new_users(model, train, scored(holdout_reviews(spark, data_dir)), SERVE_N)
+
+
+def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of nine model settings on the latest 30% of the reviews, and the best one's on the held-out reviews.
+
+    The best setting is fitted again on all scored reviews before that test.
+    """
+    rows = _train(spark, data_dir)
+    labelled = splits.label_by_cutoff(rows, splits.time_cutoff(rows))
+    train, later = (labelled.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    trials = rm_ops.try_settings(train, later, TUNED_RANKS, TUNED_REG_PARAMS)
+    best = trials[0]
+    model = rm_ops.fit_rating_model(rows, rank=best.rank, reg_param=best.reg_param)
+    final = rm_ops.holdout_rmse(model, rows, scored(holdout_reviews(spark, data_dir))).first()["rmse"]
+    return spark.createDataFrame(
+        [(t.rank, t.reg_param, t.rows, t.rmse, t.baseline_rmse, t is best, final if t is best else None) for t in trials],
+        "model_rank int, regularisation double, validation_rows bigint, rmse double, baseline_rmse double, chosen boolean, holdout_rmse double")
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products the top-10 lists of all training reviewers hold, and what share of all products."""
     return rm_ops.recommendation_coverage(recommend_all_users(spark, data_dir), _train(spark, data_dir))

@@ -100,3 +100,24 @@ def test_spread_hot_sources_give_the_same_ranks(spark, odd_dir):
         ops.HOT_SOURCE_EDGES = saved
     assert set(whole) == set(spread) and len(whole) > 0
     assert all(abs(whole[u] - spread[u]) < 1e-9 for u in whole)
+
+
+def test_one_time_reviewers_need_no_pairs(spark):
+    # 100,000 people review only A; two of them would already pair up with everyone else as single vertices.
+    crowd = spark.range(100_000).select(F.lit("A").alias("product_id"), F.format_string("u%06d", "id").alias("user_id"))
+    few = _pairs(spark, [("A", "x"), ("B", "x"), ("B", "y"), ("C", "alone"), ("D", "p"), ("D", "q")])
+    ranks = ops.co_review_pagerank(crowd.union(few).union(few), iterations=20)
+    got = ranks.groupBy(F.round("pagerank", 9).alias("rank")).agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first"))
+    rows = {r["first"]: (r["rank"], r["n"]) for r in got.collect()}
+    assert set(rows) == {"u000000", "x", "y", "p"} and rows["u000000"][1] == 100_000 and rows["p"] == (1.0, 2)
+    n, u, x, y = 100_000, 1.0, 1.0, 1.0
+    for _ in range(20):
+        u, x, y = 0.15 + 0.85 * ((n - 1) * u / n + x / (n + 1)), 0.15 + 0.85 * (n * u / n + y), 0.15 + 0.85 * x / (n + 1)
+    assert [rows[k][0] for k in ("u000000", "x", "y")] == pytest.approx([u, x, y], abs=1e-8)
+
+
+def test_classes_give_the_ranks_of_single_vertices(spark, odd_dir):
+    reviews = jobs.reviews(spark, odd_dir)
+    single = {r.user_id: r.pagerank for r in ops.pagerank(ops.co_review_edges(reviews), iterations=15).collect()}
+    classes = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=15).collect()}
+    assert set(single) == set(classes) and all(abs(single[u] - classes[u]) < 1e-9 for u in single)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluate as ev
+from reviewlens.operators import factor_search
 from reviewlens.operators import rating_model as rm_ops
 from reviewlens.operators import recommend as rec
 from reviewlens.plans import recommend as jobs
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, duckdb_result
 
 CASES = [
     (jobs.user_id_index, jobs.USER_ID_INDEX_SQL),
@@ -24,17 +29,9 @@ def test_matches_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("small_k", [50_000, 5])
-def test_dense_index_over_many_partitions(spark, odd_dir, small_k):
-    from reviewlens.operators import ranking
-    train = jobs._train(spark, odd_dir)
-    saved = ranking.SMALL_K
-    ranking.SMALL_K = small_k
-    try:
-        idx = rec.dense_index(train.repartition(13), "user_id", "user_idx")
-        rows = sorted((r.user_id, r.user_idx) for r in idx.collect())
-    finally:
-        ranking.SMALL_K = saved
+def test_dense_index_over_many_partitions(spark, odd_dir):
+    idx = rec.dense_index(jobs._train(spark, odd_dir).repartition(13), "user_id", "user_idx")
+    rows = sorted((r.user_id, r.user_idx) for r in idx.collect())
     assert [i for _, i in rows] == list(range(len(rows)))
 
 
@@ -60,7 +57,7 @@ def test_low_rank_recovery(spark, low_rank):
     assert result["n_users"] == 60 and result["map"] > 0.95
 
 
-def test_tiered_lists_equal_brute_force(spark, odd_dir):
+def test_lists_equal_brute_force(spark, odd_dir):
     train = jobs._train(spark, odd_dir)
     model = rm_ops.fit_rating_model(train)
     users = train.select("user_id").distinct()
@@ -128,3 +125,67 @@ def test_map_report_reads_back(spark, odd_dir, tmp_path):
     assert float(report.line.removeprefix("Map score: ")) == report.map
     written = [r.value for r in spark.read.text(f"{tmp_path}/write_map_report/*").collect()]
     assert written == [report.line]
+
+
+def test_search_equals_scoring_all_pairs_and_skips_blocks(spark, caplog):
+    # Made-up factors with lengths from 1 to 20, twins among the products, and one user who has seen nearly all.
+    pick = np.random.default_rng(4)
+    users = pick.normal(size=(40, 4)).astype(np.float32)
+    products = (pick.normal(size=(300, 4)) * pick.uniform(0.2, 4, (300, 1)) ** 2).astype(np.float32)
+    products[100:110] = products[200:210]
+    seen = {(u, int(p)) for u in range(40) for p in pick.integers(0, 300, 12)} | {(7, p) for p in range(296)}
+    frames = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(table)], f"{name} int, features array<float>")
+              for table, name in ((users, "user_idx"), (products, "product_idx")))
+    pairs = spark.createDataFrame(list(seen), "user_idx int, product_idx int")
+    with caplog.at_level("INFO", factor_search.__name__):
+        found = factor_search.best_unseen(*frames, pairs, 10, block=16).collect()
+    lists = defaultdict(list)
+    for r in sorted(found, key=lambda r: (r.user_idx, r.rank)):
+        assert r.rank == len(lists[r.user_idx]) + 1
+        lists[r.user_idx].append(r.product_idx)
+    for u in range(40):
+        score = sum(users[u, k].astype(float) * products[:, k].astype(float) for k in range(4)).astype(np.float32)
+        assert lists[u] == sorted({p for p in range(300) if (u, p) not in seen}, key=lambda p: (-score[p], p))[:10]
+    scored, pairs = map(int, re.findall(r"\d+", caplog.messages[-1])[:2])
+    assert pairs == 40 * 19 and scored < 0.6 * pairs
+
+
+def test_new_reviewers(spark, odd_dir):
+    train, later = jobs._train(spark, odd_dir), jobs.scored(jobs.holdout_reviews(spark, odd_dir))
+    model = rm_ops.fit_rating_model(train)
+    extra = train.limit(1).select(F.lit("new one").alias("user_id"), "product_id", F.lit(4.0).alias("score"))
+    ratings = later.select("user_id", "product_id", "score").union(extra).union(extra)
+    factors = {r.id: np.array(r.factors, float) for r in rm_ops.factor_table(model).collect() if r.kind == "product"}
+    old = {r[0] for r in train.select("user_id").distinct().collect()}
+    rows = defaultdict(list)
+    for r in ratings.collect():
+        if r.user_id not in old and r.product_id in factors:
+            rows[r.user_id].append((factors[r.product_id], r.score, r.product_id))
+    got = defaultdict(dict)
+    for r in rm_ops.recommend_new_users(model, train, ratings, 10).collect():
+        got[r.user_id][r.rank] = (r.product_id, r.prediction)
+    assert set(got) == set(rows) and "new one" in rows
+    for user, known in rows.items():
+        f, scores = np.array([k[0] for k in known]), np.array([k[1] for k in known])
+        # The direct solution: least squares with one more row per factor for the penalty.
+        w = np.linalg.lstsq(np.vstack((f, np.sqrt(0.01 * len(f)) * np.eye(10))), np.append(scores, np.zeros(10)), rcond=None)[0]
+        best = sorted((w @ v for p, v in factors.items() if p not in {k[2] for k in known}), reverse=True)[:10]
+        assert sorted(got[user]) == list(range(1, len(best) + 1))
+        products = {p for p, _ in got[user].values()}
+        assert len(products) == len(best) and not products & {k[2] for k in known}
+        assert np.allclose([got[user][i + 1][1] for i in range(len(best))], best, atol=2e-3)
+
+
+def test_tuned_settings(spark, sf_small):
+    rows = jobs.tune_rating_model(spark, sf_small).collect()
+    assert {(r.model_rank, r.regularisation) for r in rows} == {(k, g) for k in (5, 10, 20) for g in (0.01, 0.1, 0.3)}
+    [best] = [r for r in rows if r.chosen]
+    assert best.rmse == min(r.rmse for r in rows) and best.holdout_rmse > 0
+    assert all(r.holdout_rmse is None for r in rows if not r.chosen)
+    _, [(n, baseline)] = duckdb_result(sf_small, """
+        WITH r AS (SELECT * FROM reviews WHERE score IS NOT NULL),
+        cut AS (SELECT quantile_disc(review_time, 0.7) AS t FROM r),
+        a AS (SELECT * FROM r WHERE review_time <= (SELECT t FROM cut)), b AS (SELECT * FROM r WHERE review_time > (SELECT t FROM cut))
+        SELECT count(*), sqrt(avg(power(score - (SELECT avg(score) FROM a), 2))) FROM b
+        WHERE user_id IN (SELECT user_id FROM a) AND product_id IN (SELECT product_id FROM a)""")
+    assert all(r.validation_rows == n and abs(r.baseline_rmse - baseline) < 1e-9 for r in rows)
