@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import document_keys, small_batches, stored
+from reviewlens.llm.storage import document_keys, free_names, small_batches, stored
 
 RANK = 64
 STRIDE = 24  # words; a passage is two strides long
@@ -225,7 +225,10 @@ def _find_block(documents: DataFrame, block: list[tuple[int, list[bytes]]], min_
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a benchmark item; keep all others as they are."""
+    """Drop the documents that hold a benchmark item; keep all others as they are.
+
+    Null and empty texts hold none.  All copies of a repeated row share its fate.
+    """
+    names = free_names(documents, "id_key", "text_key")
     found = stored(find_items(documents, benchmark).select("id_key", "text_key").distinct(), "contaminated")
-    keys = dict(zip(("id_key", "text_key"), document_keys()))
-    return documents.withColumns(keys).join(found, ["id_key", "text_key"], "left_anti").select(documents.columns)
+    return documents.withColumns(dict(zip(names, document_keys()))).join(found.toDF(*names), names, "left_anti").select(documents.columns)

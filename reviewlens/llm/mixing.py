@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reviewlens.llm.storage import document_keys, small_batches, stored
+from reviewlens.llm.storage import free_names, small_batches, stored
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -104,6 +104,12 @@ def _slots(seed: int):
     return run
 
 
+def _row_keys(documents: DataFrame) -> list:
+    """Keys that only equal rows share: hashes of the whole row and of its text."""
+    whole = F.xxhash64(*(name for name, kind in documents.dtypes if "map<" not in kind and kind != "variant"))
+    return [whole.alias("id_key"), F.xxhash64("text").alias("text_key")]
+
+
 def pack_and_draw(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 11) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pack the documents into blocks and draw the mix.
 
@@ -115,7 +121,7 @@ def pack_and_draw(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: in
     """
     spark = documents.sparkSession
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = stored(documents.select(*document_keys(), F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
+    sized = stored(documents.select(*_row_keys(documents), F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
                                     words.alias("size")), "mix-sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()  # a row per source
     sizes = {row.source: row["size"] for row in found}
@@ -191,20 +197,22 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
     A document has a row for each pass that takes words from it, with the text
     those blocks hold: the whole text, or its words in the blocks taken.
-    ``n_chars``, where present, is the length of that text.
+    ``n_chars``, where present, is the length of that text.  Null and blank
+    texts give no rows; each copy of a repeated row gives what its own place
+    among the blocks takes.
     """
     small_batches(documents.sparkSession)
     packed, pieces, slots = pack_and_draw(documents)
     lists = _taken(pieces, slots).groupBy("number", "start").agg(
         F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces"))
-    picked = stored(packed.where("size > 0").join(lists, ["number", "start"]).groupBy("id_key", "text_key")
-                    .agg(F.first(F.struct("size", "pieces")).alias("picked")), "mix-picked")
-    names = documents.columns
+    names, own = documents.columns, free_names(documents, "id_key", "text_key", "picked")
+    picked = stored(packed.where("size > 0").join(lists, ["number", "start"]).select(
+        "id_key", "text_key", F.struct("size", "pieces").alias("picked")).toDF(*own), "mix-picked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, texts = [], []
-            for i, (text, picked) in enumerate(zip(batch.column("text").to_pylist(), batch.column("picked").to_pylist())):
+            for i, (text, picked) in enumerate(zip(batch.column("text").to_pylist(), batch.column(own[2]).to_pylist())):
                 for turn in range(max(p["times"] for p in picked["pieces"])):
                     spans = [(p["first"], p["first"] + p["words"]) for p in picked["pieces"] if p["times"] > turn]
                     whole = sum(b - a for a, b in spans) == picked["size"]
@@ -214,7 +222,12 @@ def mix_documents(documents: DataFrame) -> DataFrame:
             columns = {name: taken.column(name) for name in names} | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    mixed = (documents.withColumns({name: key for name, key in zip(("id_key", "text_key"), document_keys())})
-             .join(picked, ["id_key", "text_key"]).select(*names, "picked").mapInArrow(run, documents.schema))
+    rows = documents.withColumns(dict(zip(own, _row_keys(documents))))
+    repeated = stored(packed.where("size > 0").groupBy("id_key", "text_key").count().where("count > 1")
+                      .select("id_key", "text_key").toDF(*own[:2]), "mix-repeated")
+    if not repeated.isEmpty():  # one copy meets the places of all
+        copies = stored(rows.join(repeated, own[:2], "left_semi").dropDuplicates(own[:2]), "mix-copies")
+        rows = rows.join(repeated, own[:2], "left_anti").select(*copies.columns).union(copies)
+    mixed = rows.join(picked, own[:2]).select(*names, own[2]).mapInArrow(run, documents.schema)
     return mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) \
         if "n_chars" in names else mixed

@@ -10,9 +10,8 @@ both steps are linear, a trained model is one number per hashed row.
 
 from __future__ import annotations
 
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
@@ -31,7 +30,6 @@ NGRAMS = (3, 4)
 EPOCHS = 6
 RATE = 0.2
 TRAINING_ROWS = 6_000
-TRAINING_BYTES = 20_000
 KEPT_SCORE = 0.3
 AGAIN = b" "
 CACHE_SIZE = 1_000_000
@@ -69,21 +67,18 @@ def _features(text: bytes, known: dict[bytes, np.ndarray]) -> tuple[np.ndarray,
     return rows, np.bincount(place, np.repeat(share, sizes)).astype(np.float32)
 
 
-def _examples(texts: Iterable[bytes], labels: Iterable[int]) -> list[tuple[np.ndarray, np.ndarray, int]]:
-    """Features and label of every text with a word, as views of two long arrays."""
+def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``text`` of (id_key, text_key, quality, text) rows by its features."""
     known: dict[bytes, np.ndarray] = {}
-    rows, weights, stops, kept = array("i"), array("f"), [0], []
-    for text, label in zip(texts, labels):
-        if text.split():
+    for batch in batches:
+        found = []
+        for text in batch.column(3).to_pylist():
             if len(known) >= TRAINING_CACHE:
                 known.clear()
-            own_rows, own_weights = _features(text, known)
-            rows.frombytes(own_rows.tobytes())
-            weights.frombytes(own_weights.tobytes())
-            stops.append(len(rows))
-            kept.append(label)
-    all_rows, all_weights = np.asarray(rows), np.asarray(weights)
-    return [(all_rows[a:b], all_weights[a:b], label) for a, b, label in zip(stops, stops[1:], kept)]
+            found.append(_features(text, known) if (text or b"").split() else ([], []))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array([rows for rows, _ in found], pa.list_(pa.int32())),
+             pa.array([weights for _, weights in found], pa.list_(pa.float32()))], ["id_key", "text_key", "quality", "rows", "weights"])
 
 
 @dataclass
@@ -94,13 +89,12 @@ class QualityModel:
     constant: float
 
 
-def train(texts: Iterable[bytes], labels: Iterable[int], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> QualityModel:
-    """Fit on the given texts; without any, every score is one half.
+def train(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCHS, rate: float = RATE, seed: int = 7) -> QualityModel:
+    """Fit on ``(rows, weights, label)`` examples; without any, every score is one half.
 
     Each table row and the layer divide their steps by the root of their summed
     squared gradients, so that rare subwords learn as fast as common ones.
     """
-    examples = _examples(texts, labels)
     random = np.random.default_rng(seed)
     table = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = random.uniform(-0.5, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -124,21 +118,22 @@ def train(texts: Iterable[bytes], labels: Iterable[int], epochs: int = EPOCHS, r
     return QualityModel((table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(constant[1] - constant[0]))
 
 
-def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, text_bytes: int = TRAINING_BYTES) -> QualityModel:
-    """Fit on up to ``rows`` labelled documents of up to ``text_bytes`` bytes each,
-    chosen by a hash of their id.  These bounds hold for training alone.
+def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
+    """Fit on up to ``rows`` labelled documents, chosen by a hash of their id.  This bound holds for training alone.
 
-    The documents are chosen by their keys; only the texts of those chosen,
-    whose number ``rows`` bounds, leave the tasks that read them.
+    The documents are chosen by their keys.  The tasks that read the chosen
+    texts, however long, turn them into features, and only these reach the driver.
     """
     keys = ["id_key", "text_key"]
-    named = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    short = documents.where(F.octet_length("text") <= text_bytes).select("doc_id", "text", *document_keys())
-    chosen = short.drop("text").join(named, "doc_id").select(*keys, "quality").distinct().orderBy(*keys).limit(rows)
-    sample = (short.join(F.broadcast(chosen), keys).groupBy(*keys)
+    named = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    keyed = documents.select("doc_id", "text", *document_keys())
+    chosen = keyed.drop("text").join(named, "doc_id").select(*keys, "quality").distinct().orderBy(*keys).limit(rows)
+    sample = (keyed.join(F.broadcast(chosen), keys).groupBy(*keys)
               .agg(F.first("quality").alias("quality"), F.first(F.col("text").cast("binary")).alias("text"))
-              .orderBy(*keys).toArrow())
-    return train((text.as_py() for text in sample.column("text")), sample.column("quality").to_pylist())
+              .mapInArrow(_with_features, "id_key bigint, text_key bigint, quality int, rows array<int>, weights array<float>").toArrow()
+              .sort_by([(key, "ascending") for key in keys]))
+    return train([(own.values.to_numpy(), weights.values.to_numpy(), label) for own, weights, label in zip(
+        sample.column("rows"), sample.column("weights"), sample.column("quality").to_pylist()) if len(own)])
 
 
 class WordOdds(dict):

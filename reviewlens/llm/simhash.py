@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.storage import document_keys, small_batches, stored
+from reviewlens.llm.storage import document_keys, free_names, small_batches, stored
 
 HASH_SEED = 42
 HALF_BITS = 31
@@ -223,8 +223,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits:
     others = stored(prints.join(groups, "print").groupBy(*keys).agg(F.first(stays).alias("stays"), F.count("*").alias("rows"))
                     .where("NOT stays OR rows > 1"), "simhash-others")
     repeated = stored(others.where("stays").select(*keys), "simhash-repeated")
-    keyed = documents.withColumns(dict(zip(keys, document_keys())))
-    kept = keyed.join(others.select(*keys), keys, "left_anti").select(documents.columns)
+    own = free_names(documents, *keys)
+    keyed = documents.withColumns(dict(zip(own, document_keys())))
+    kept = keyed.join(others.select(*keys).toDF(*own), own, "left_anti").select(documents.columns)
     if repeated.isEmpty():
         return kept
-    return kept.union(keyed.join(repeated, keys, "left_semi").dropDuplicates(keys).select(documents.columns))
+    return kept.union(keyed.join(repeated.toDF(*own), own, "left_semi").dropDuplicates(own).select(documents.columns))

@@ -34,6 +34,12 @@ def document_keys() -> list:
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key")]
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given column names, changed where ``df`` has them already."""
+    taken = {column.lower() for column in df.columns}
+    return [next(free for i in range(len(taken) + 1) if (free := name + "_" * i) not in taken) for name in names]
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a shared folder or file, for use inside tasks."""
     if uri.startswith("file:"):

@@ -15,6 +15,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,11 @@ class EliasFano:
         return cls(count, least, low_bits, *parts), at
 
 
+def _only_letters(word: str) -> bool:
+    """Whether a word has nothing but letters once normalised: a capital İ leaves a mark that joins what follows."""
+    return word.isalpha() and normalize("NFC", word).lower().isalpha()
+
+
 class WordIds:
     """Ids, as bytes, of the words a worker has met; white space never lies within a token.
 
@@ -128,7 +134,7 @@ class WordIds:
         parts = {}
         for word in set().union(*split).difference(self.known):
             letters = word if word.isalpha() else word.rstrip(_PUNCTUATION)
-            if letters.isalpha() or not letters.isascii() and letters.decode().isalpha():
+            if letters.isalpha() or not letters.isascii() and _only_letters(letters.decode()):
                 parts[word] = letters.lower(), word[len(letters):]
             else:
                 self.known[word] = self._alone(word)

@@ -118,19 +118,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``.  A rule fits its host
     and all subdomains if the url's path starts with the rule's; the longest
-    that fits decides.  A url without one is on no list and allowed.  Returns
+    that fits decides, of equally long ones that with the longer host.  A url without one is on no list and allowed.  Returns
     per row ``page_id, host, path, rule, verdict``.
 
-    The keys of a url are its domains, each with the path prefixes as long as
-    some rule's path.  One cascade tells which keys are rules, a second which
+    The keys of a url are its domains with as many labels as some rule's host,
+    each with the path prefixes as long as some rule's path.  One cascade tells which keys are rules, a second which
     rules block.
     """
     lengths = sorted({len(rule) - rule.index("/") for rule in rules}) or [1]
     host, path = split_url(F.col("url"))
     parts = pages.select(F.col("page_id").cast("bigint"), host.alias("host"), path.alias("path"))
     labels = F.split("host", "\\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda at: F.concat_ws(".", F.slice(labels, at, F.size(labels))))
+    depths = sorted({rule.split("/")[0].count(".") + 1 for rule in rules}, reverse=True) or [1]
+    domains = F.filter(F.array(*(F.when(F.size(labels) >= n, F.concat_ws(".", F.slice(labels, -n, n))) for n in depths)),
+                       lambda d: d.isNotNull())
     prefixes = F.filter(F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths)),
                         lambda p: p.isNotNull())
     keys = F.flatten(F.transform(domains, lambda d: F.transform(prefixes, lambda p: F.concat(d, p))))

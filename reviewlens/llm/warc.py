@@ -62,6 +62,7 @@ def write_archives(pages: DataFrame, min_bytes: int = 0, date: str = "2024-01-01
         ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        ("WARC-Profile", F.when(F.col("revisit"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         ("WARC-Refers-To", F.when(F.col("revisit"), _record_id(F.col("newest"), F.col("digest")))),
         ("Refers-To-Page", F.when(F.col("revisit"), F.col("newest").cast("string"))),
         ("Page", F.col("page_id").cast("string")),

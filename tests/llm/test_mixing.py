@@ -64,7 +64,16 @@ def test_blocks_and_documents_hold_the_same_words(documents):
         words = r.text.split()
         assert r.n_chars == len(r.text) and set(words) <= set(texts[r.doc_id].split())
         in_texts[r.doc_id] += len(words)
-    assert {i: n for i, n in in_texts.items() if i != 401} == {i: n for i, n in in_blocks.items() if i != 401}
+    assert in_texts == in_blocks
+
+
+def test_copies_and_clashing_names(documents):
+    rows = [(1, " ".join(f"w{i}" for i in range(900)), "a")] * 6 + [(i, "some other words", "b") for i in range(2, 40)]
+    table = documents(rows).selectExpr("*", "7 AS id_key", "'y' AS text_key", "8 AS picked")
+    report = sum(r.taken for r in mix_report(table).collect())
+    mixed = mix_documents(table).collect()
+    assert sum(len(r.text.split()) for r in mixed) == report > 0
+    assert {(r.id_key, r.text_key, r.picked) for r in mixed} == {(7, "y", 8)}
 
 
 def test_no_documents(documents):

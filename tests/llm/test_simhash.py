@@ -10,6 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from reviewlens.llm.components import connected_components
+from reviewlens.llm.decontamination import decontaminate
 from reviewlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, print_links
 
 
@@ -105,3 +106,13 @@ def test_one_row_stays_where_ids_are_missing_or_shared(documents):
 def test_empty_tables(documents):
     assert near_duplicates(documents([])).collect() == []
     assert drop_near_duplicates(documents([])).collect() == []
+
+
+def test_caller_columns_stay_as_they_are(documents, spark):
+    table = documents([(1, "one two three four"), (2, "one two three four"), (3, "quite another text"), (3, "quite another text")]).selectExpr(
+        "*", "7 AS id_key", "'y' AS Text_Key")
+    items = spark.createDataFrame([(1, "nothing of the kind is in there")], "item_id bigint, text string")
+    for kept, ids in ((drop_near_duplicates(table), [1, 3]), (decontaminate(table, items), [1, 2, 3, 3])):
+        assert kept.columns == table.columns
+        rows = kept.collect()
+        assert sorted(r.doc_id for r in rows) == ids and {(r.id_key, r.Text_Key) for r in rows} == {(7, "y")}

@@ -12,7 +12,7 @@ from reviewlens.llm.token_files import EliasFano, read_token_files, tokenizer_fi
 
 # Made-up texts with odd white space, special tokens, contractions and several scripts.
 TEXTS = ["", None, " ", "\n\n", "Hello world", "  two  spaces ", "it's we'll  DON'T\tstop\r\n\r\nnow", "a\u00a0 b\u2003  c\x1c  d \x85 e",
-         "end<|endoftext|>more <|endoftext|>", "ΑΣ ΣΑΣ İstanbul e\u0301 \u0301x", "数字123 漢字 かな  テスト", "👩‍👩‍👧 ok!!! ...", "x" * 5000,
+         "end<|endoftext|>more <|endoftext|>", "ΑΣ ΣΑΣ İstanbul e\u0301 \u0301x", "ÜNİVERSİTESİ, TEMSİLCİSİ. İ! ÇOK; Ǆ? ŉ, ΐ.", "数字123 漢字 かな  テスト", "👩‍👩‍👧 ok!!! ...", "x" * 5000,
          "word " * 3000, "<|startoftext|>a", "tab\tnew\nline \x0b\x0c end   "]
 
 

@@ -9,7 +9,8 @@ from reviewlens.llm.url_filter import build_cascade, hashed, judge_urls, key_has
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 URLS = ["https://www.Example.ORG/es/12?x#y", "http://example.org/en/1", "http://example.org/en/2", "http://badexample.org/es/1",
         "http://a.b.com/de/", "http://com/de/x", "http://x.com/fr/", "http://x.com/de", "http://x.net/", "http://example.org", "no scheme",
-        None, "", "http://É.org/a/b", "http://x.org?a/b", "s://a://b.com/de/", "http://x.com:80/de/", "http:///p", "http://x.org/\n/q"]
+        None, "", "http://É.org/a/b", "http://x.org?a/b", "s://a://b.com/de/", "http://x.com:80/de/", "http:///p", "http://x.org/\n/q",
+        "http://" + "a." * 50_000 + "com/de/x"]
 
 
 def plain(url, rules):
