@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from reviewlens.functions.expressions import round5
 from reviewlens.operators.ranking import explode_positions, global_positions
 from reviewlens.operators.ratings import scored
+from reviewlens.session import reliable_checkpoint
 
 INT_MAX = 2147483647
+POSITION_BLOCK = 4096
 
 
 def training_users(train: DataFrame) -> DataFrame:
@@ -100,6 +102,30 @@ def ranked_unseen_shared_score(users: DataFrame, train: DataFrame, scores: DataF
             .select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "prediction"))
 
 
+def list_positions(pairs: DataFrame, train: DataFrame, scores: DataFrame, depth: int, block: int = POSITION_BLOCK) -> DataFrame:
+    """Where the given (user_id, product_id) pairs stand in the users' lists of unseen products, without the lists.
+
+    A product's position is its place in the ranking that all users share, less
+    the products before it that the user has seen.  These are counted per user
+    and block of the ranking first, then within the block, so that a user who
+    has seen most products is counted by many tasks.  Returns (user_id,
+    list_position, product_id) of the unseen products up to ``depth``.
+    """
+    catalog, _ = _catalog(scores)
+    places = catalog.select("product_id", "g", F.floor(F.col("g") / block).alias("block"))
+    wanted = pairs.select("user_id", "product_id").distinct().join(places, "product_id")
+    seen = seen_products(train).join(wanted.select("user_id").distinct(), "user_id", "left_semi").join(places, "product_id")
+    marked = reliable_checkpoint(wanted.withColumn("seen", F.lit(0)).unionByName(seen.withColumn("seen", F.lit(1)))
+                                 .groupBy("user_id", "product_id", "g", "block").agg(F.max("seen").alias("seen"), F.min("seen").alias("asked")))
+    so_far = Window.partitionBy("user_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = marked.groupBy("user_id", "block").agg(F.sum("seen").alias("n")).select(
+        "user_id", "block", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("earlier"))
+    here = F.sum("seen").over(Window.partitionBy("user_id", "block").orderBy("g"))
+    placed = marked.withColumn("here", here).filter((F.col("seen") == 0) & (F.col("asked") == 0)).join(earlier, ["user_id", "block"])
+    position = (F.col("g") - F.col("earlier") - F.col("here")).cast("int")
+    return placed.select("user_id", position.alias("list_position"), "product_id").filter(F.col("list_position") <= depth)
+
+
 def unseen_candidates(users: DataFrame, train: DataFrame) -> DataFrame:
     """Every (user, training product) pair the user has no training row for."""
     products = train.select("product_id").distinct().withColumn("prediction", F.lit(0.0))

@@ -109,17 +109,15 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return scored(reviews(spark, data_dir)), scored(holdout_reviews(spark, data_dir))
 
 
-def standin_lists(train: DataFrame, users: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(user_id, list_position, product_id): stand-in top lists of unseen products."""
-    ranked = rec.ranked_unseen_shared_score(users, train, rec.standin_scores(train), depth)
-    return ranked.select("user_id", F.col("rank").alias("list_position"), "product_id")
+def standin_positions(train: DataFrame, relevant: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(user_id, list_position, product_id) of the relevant products in the stand-in top lists."""
+    return rec.list_positions(relevant, train, rec.standin_scores(train), depth)
 
 
 def standin_average_precision(train: DataFrame, test: DataFrame, distinct: bool = False) -> DataFrame:
     """Per-user average precision of stand-in top-100 lists on the test rows."""
-    users = ev.evaluation_users(train, test)
-    relevant = ev.relevant_items(test, users, distinct)
-    return ev.average_precision(standin_lists(train, users), relevant)
+    relevant = ev.relevant_items(test, ev.evaluation_users(train, test), distinct)
+    return ev.average_precision(standin_positions(train, relevant), relevant)
 
 
 def evaluation_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +134,8 @@ def relevant_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_hits_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relevant listed products numbered in list order (stand-in score)."""
     train, test = _train_test(spark, data_dir)
-    users = ev.evaluation_users(train, test)
-    return ev.ranked_hits(standin_lists(train, users), ev.relevant_items(test, users))
+    relevant = ev.relevant_items(test, ev.evaluation_users(train, test))
+    return ev.ranked_hits(standin_positions(train, relevant), relevant)
 
 
 def average_precision_standin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,12 @@ def test_unseen_candidates_with_chunked_positions(spark, odd_dir):
     seen = {(r[0], r[1]) for r in train.select("user_id", "product_id").distinct().collect()}
     for (u,) in users.collect():
         assert {p for uu, p in whole if uu == u} == {p for p in products if (u, p) not in seen}
+
+
+def test_positions_are_those_of_the_lists(spark, odd_dir):
+    train = jobs.scored(jobs.reviews(spark, odd_dir))
+    users, scores = train.select("user_id").distinct(), rec.standin_scores(train)
+    lists = {(r.user_id, r["rank"], r.product_id) for r in rec.ranked_unseen_shared_score(users, train, scores, 15).collect()}
+    pairs = users.crossJoin(scores.select("product_id"))  # every pair, seen and unseen, of a few made for the test
+    got = rec.list_positions(pairs.union(pairs.limit(50)), train, scores, 15, block=7).collect()
+    assert len(got) == len(lists) > 100 and set(map(tuple, got)) == lists
