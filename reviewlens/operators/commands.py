@@ -249,21 +249,39 @@ def _min_reviews_lines(cmds: DataFrame, averages: DataFrame) -> DataFrame:
                              F.coalesce("product_id", F.lit(""))).alias("line")))
 
 
+def _nested_word_counts(limits: DataFrame, products: DataFrame, reviews: DataFrame, n_products: int) -> DataFrame:
+    """Word counts over the first ``lim`` products, for every limit at once: (lim, word, word_count).
+
+    Each set of products holds the smaller ones, so a product belongs to the
+    ring between two limits.  Words are counted once per ring, and a running sum over a
+    word's rings, one row per limit in use, gives its count for every limit.
+    """
+    by_limit = Window.orderBy("lim")
+    rings = reliable_checkpoint(limits.select(
+        "lim", F.row_number().over(by_limit).alias("ring"), F.coalesce(F.lag("lim").over(by_limit), F.lit(0)).alias("inner")))
+    n_rings = rings.count()
+    members = explode_positions(rings.withColumn("width", F.col("lim") - F.col("inner")), "width", "step", max_limit=n_products)
+    members = (members.select("ring", (F.col("inner") + F.col("step")).alias("ppos"))
+               .join(products.select("ppos", "product_id"), "ppos").select("ring", "product_id"))
+    counts = (reviews.filter(F.col("text").isNotNull()).select("product_id", "text").join(members, "product_id")
+              .select("ring", F.explode(tokens("text")).alias("word"))
+              .groupBy("ring", "word").agg(F.count(F.lit(1)).alias("n")))
+    by_ring = Window.partitionBy("word").orderBy("ring")
+    sums = counts.select("word", F.sum("n").over(by_ring).alias("word_count"), "ring",
+                         F.coalesce(F.lead("ring").over(by_ring), F.lit(n_rings + 1)).alias("next"))
+    return (sums.select("word", "word_count", F.explode(F.sequence("ring", F.col("next") - 1)).alias("ring"))
+            .join(rings.select("ring", "lim"), "ring").select("lim", "word", "word_count"))
+
+
 def _top_product_word_lines(cmds: DataFrame, reviews: DataFrame, stats: DataFrame, x_max: int) -> DataFrame:
     """Pooled top words over the Y most reviewed products, for every (Y, X) in use."""
     cmds = cmds.withColumn("y", F.col("arg1").cast("int")).withColumn("x", F.col("arg2").cast("int"))
     products = reliable_checkpoint(global_positions(
         stats, [F.desc("review_count"), F.asc("product_id")], "ppos"))
     n_products = products.count()
-    ys = (cmds.filter((F.col("y") > 0) & (F.col("x") > 0)).select("y").distinct()
-          .withColumn("lim", F.least(F.col("y"), F.lit(n_products))))
-    chosen = (explode_positions(ys, "lim", "ppos", max_limit=n_products)
-              .join(products.select("ppos", "product_id"), "ppos").select("y", "product_id"))
-    per_product = (reviews.filter(F.col("text").isNotNull())
-                   .select("product_id", F.explode(tokens("text")).alias("word"))
-                   .groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("n")))
-    pooled = (chosen.join(per_product, "product_id")
-              .groupBy("y", "word").agg(F.sum("n").alias("word_count")))
+    ys = reliable_checkpoint(cmds.filter((F.col("y") > 0) & (F.col("x") > 0)).select("y").distinct()
+                             .withColumn("lim", F.least(F.col("y"), F.lit(n_products)).cast("bigint")))
+    pooled = _nested_word_counts(ys.select("lim").distinct(), products, reviews, n_products).join(ys, "lim").select("y", "word", "word_count")
     x_max = max(x_max, 0)
     line = F.format_string("Word = [%s], number of occurrences [%d].", "word", "word_count").alias("line")
     if x_max <= ranking.SMALL_K:
