@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import epoch_day, floor_div
@@ -11,6 +11,7 @@ from reviewlens.sources.review_lines import rejection_reason, review_values
 from reviewlens.sources.tables import REVIEW_COLUMNS
 
 MERGE_KEY = ["file_name", "line_no"]
+LOG_BUCKETS = 64
 
 
 def review_line_batch_summary(lines: DataFrame) -> DataFrame:
@@ -81,20 +82,32 @@ def _with_parsed(candidates: DataFrame) -> DataFrame:
         *review_values("rank.line"))
 
 
-def merge_batch(spark: SparkSession, table_path: str, quarantine_path: str,
-                incoming: DataFrame, first: bool) -> None:
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(LOG_BUCKETS)).cast("int").alias("bucket")
+
+
+def touched_log(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
+    """The part of the stored log that can hold keys of ``incoming``.
+
+    The log is partitioned by a hash of the file name, and the distinct hashes
+    of a batch, at most ``LOG_BUCKETS``, become a filter on its folders.
+    """
+    buckets = [r[0] for r in incoming.select(_bucket()).distinct().collect()]
+    return spark.read.parquet(table_path).filter(F.col("bucket").isin(buckets))
+
+
+def merge_batch(spark: SparkSession, table_path: str, incoming: DataFrame, first: bool) -> None:
     """Merge one group of arriving lines into the stored review log.
 
-    Only keys present in ``incoming`` are compared with the stored log (a
-    semi-join on the key), and only changed winners are appended.  Winning
-    invalid lines are appended too, as tombstones, and copied to the
-    quarantine.
+    Only the log's partitions that ``incoming`` touches are read, and only changed winners are
+    appended.  Winning invalid lines are appended too, as tombstones; the
+    quarantine is read off them, so that one append makes a merge complete.
     """
     new = _candidates(incoming)
     if first:
         changed = new
     else:
-        stored = (spark.read.parquet(table_path)
+        stored = (touched_log(spark, table_path, incoming)
                   .select(*MERGE_KEY, F.struct("batch_id", "arrived_at", "line").alias("stored"))
                   .join(new.select(*MERGE_KEY), MERGE_KEY, "left_semi")
                   .groupBy(*MERGE_KEY).agg(F.max("stored").alias("stored")))
@@ -102,12 +115,16 @@ def merge_batch(spark: SparkSession, table_path: str, quarantine_path: str,
                    .filter(F.col("stored").isNull() | (F.col("rank") > F.col("stored")))
                    .drop("stored"))
     # Materialised first: the log is appended to below, and a recomputation
-    # after that append would compare the batch with itself.
-    rows = reliable_checkpoint(_with_parsed(changed))
-    rows.write.mode("append").parquet(table_path)
-    quarantined = (rows.filter(F.col("reason").isNotNull())
-                   .select(*MERGE_KEY, "batch_id", "line", "reason"))
-    quarantined.write.mode("append").parquet(quarantine_path)
+    # after that append would compare the batch with itself.  The hint splits a large file over tasks.
+    rows = reliable_checkpoint(_with_parsed(changed).withColumn("bucket", _bucket()))
+    rows.hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(table_path)
+
+
+def quarantined_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The keys of the log whose winning line is invalid, with that line and the reason."""
+    best = spark.read.parquet(table_path).groupBy(*MERGE_KEY).agg(
+        F.max(F.struct("batch_id", "arrived_at", "line", "reason")).alias("row"))
+    return best.filter(F.col("row.reason").isNotNull()).select(*MERGE_KEY, "row.batch_id", "row.line", "row.reason")
 
 
 def current_reviews(spark: SparkSession, table_path: str) -> DataFrame:

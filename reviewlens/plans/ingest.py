@@ -129,12 +129,13 @@ def merge_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     # One value per delivery hour: a small list that bounds the merge rounds.
     batch_ids = [r[0] for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
     folder = run_folder(spark, "merge_review_batches")
-    table, quarantine = f"{folder}/reviews_log", f"{folder}/quarantine"
+    table = f"{folder}/reviews_log"
     if not batch_ids:
         return ops.current_reviews_of(lines.limit(0))
     step = max(1, -(-len(batch_ids) // MERGE_ROUNDS))
     for i in range(0, len(batch_ids), step):
         lo, hi = batch_ids[i], batch_ids[min(i + step, len(batch_ids)) - 1]
         incoming = lines.filter(F.col("batch_id").between(lo, hi))
-        ops.merge_batch(spark, table, quarantine, incoming, first=(i == 0))
+        ops.merge_batch(spark, table, incoming, first=(i == 0))
+    ops.quarantined_lines(spark, table).write.parquet(f"{folder}/quarantine")
     return ops.current_reviews(spark, table)

@@ -84,6 +84,28 @@ def test_merge_is_independent_of_grouping(spark, odd_dir):
     assert sorted(map(tuple, at_once.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
 
 
+def test_merge_reads_touched_partitions_and_quarantines_winners(spark, tmp_path):
+    # Deliveries made up for the test; b.txt arrives again, first damaged on purpose, then mended.
+    def delivery(batch, names, line):
+        at = dt.datetime(2011, 1, 1, batch)
+        return spark.createDataFrame([(name, i, batch, at, line) for name in names for i in range(3)], REVIEW_LINE_SCHEMA)
+
+    table = str(tmp_path / "log")
+    ops.merge_batch(spark, table, delivery(1, [f"f{i}.txt" for i in range(40)] + ["b.txt"], GOOD), first=True)
+    ops.merge_batch(spark, table, delivery(2, ["b.txt"], "cut short"), first=False)
+    again = delivery(3, ["b.txt"], GOOD)
+    whole, touched = spark.read.parquet(table), ops.touched_log(spark, table, again)
+    assert len(touched.inputFiles()) <= len(whole.inputFiles())
+    assert touched.select("bucket").distinct().count() == 1 < whole.select("bucket").distinct().count()
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan
+    lost = ops.quarantined_lines(spark, table).collect()
+    assert sorted(r.line_no for r in lost) == [0, 1, 2] and {(r.file_name, r.batch_id, r.reason) for r in lost} == {("b.txt", 2, "too_few_fields")}
+    assert ops.current_reviews(spark, table).count() == 120
+    ops.merge_batch(spark, table, again, first=False)
+    assert ops.quarantined_lines(spark, table).isEmpty() and ops.current_reviews(spark, table).count() == 123
+
+
 def test_strict_ingest_fails_on_invalid_line(spark):
     with pytest.raises(ValueError):
         jobs.ingest_lines(spark, _lines(spark, [GOOD, ""]), strict=True)
