@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.ranking import running_sum
+from reviewlens.operators.ranking import explode_positions, running_sum
+from reviewlens.session import reliable_checkpoint
 from reviewlens.sources.tables import REVIEW_COLUMNS
 
 _UNIT = float(1 << 53)
@@ -18,8 +19,8 @@ def random_split(reviews: DataFrame, seed: int, train_fraction: float = 0.8) ->
     the copies of that row, so every copy is drawn for itself and the split does
     not depend on partitioning, file layout or row order.
     """
-    copies = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    counted = reliable_checkpoint(reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    copies = explode_positions(counted, "copies", "copy")
     draw = (F.xxhash64(F.lit(seed), *[F.col(c) for c in REVIEW_COLUMNS], F.col("copy"))
             .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(_UNIT))
     return copies.select(*REVIEW_COLUMNS,

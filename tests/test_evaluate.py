@@ -69,6 +69,12 @@ def test_random_split_laws(spark, sf_medium):
     assert labelled.exceptAll(again).count() == 0 and again.exceptAll(labelled).count() == 0
 
 
+def test_random_split_of_one_row_with_many_copies(spark, odd_dir):
+    rows = jobs.reviews(spark, odd_dir).limit(1).crossJoin(spark.range(25_000)).drop("id")
+    found = {r.split: r["count"] for r in splits.random_split(rows, 7).groupBy("split").count().collect()}
+    assert sum(found.values()) == 25_000 and abs(found["train"] - 20_000) <= 4 * math.sqrt(0.16 * 25_000)
+
+
 def test_approx_cutoff_within_rank_error(spark, sf_medium):
     row = jobs.approx_time_split_cutoff(spark, sf_medium).first()
     _, [(below, at_or_below, n)] = duckdb_result(
