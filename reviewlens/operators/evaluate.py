@@ -6,10 +6,11 @@ or a keyed aggregate over all users at once; no user is evaluated alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.ranking import explode_positions
+from reviewlens.session import reliable_checkpoint
 
 RELEVANT_SCORE = 3.0
 EVALUATION_DEPTH = 100
@@ -81,3 +82,30 @@ def mean_average_precision(per_user: DataFrame) -> DataFrame:
     """One row: the unweighted mean of ap (0.0 when no user) and the user count."""
     return per_user.agg(F.coalesce(F.avg("ap"), F.lit(0.0)).alias("map"),
                         F.count(F.lit(1)).alias("n_users"))
+
+
+def best_possible_map(train: DataFrame, test: DataFrame, depth: int = EVALUATION_DEPTH) -> DataFrame:
+    """The mean average precision of perfect lists, and which relevant rows no list can hold.
+
+    A relevant row is ``seen`` if its user reviewed the product in training,
+    ``unknown`` if nobody did, else reachable.  Perfect lists hold the
+    reachable products, those with most relevant rows first.
+    """
+    relevant = reliable_checkpoint(relevant_items(test, evaluation_users(train, test)))
+    rows = relevant.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("m"))
+    seen = train.select("user_id", "product_id").distinct().withColumn("seen", F.lit(True))
+    known = train.select("product_id").distinct().withColumn("known", F.lit(True))
+    kinds = reliable_checkpoint(rows.join(seen, ["user_id", "product_id"], "left").join(known, "product_id", "left").select(
+        "user_id", "product_id", "m",
+        F.when(F.col("seen"), "seen").when(F.col("known"), "reachable").otherwise("unknown").alias("kind")))
+    order = Window.partitionBy("user_id").orderBy(F.desc("m"), F.asc("product_id"))
+    lists = (kinds.filter(F.col("kind") == "reachable").withColumn("list_position", F.row_number().over(order))
+             .filter(F.col("list_position") <= depth).select("user_id", "list_position", "product_id"))
+    best = mean_average_precision(average_precision(lists, relevant)).withColumnRenamed("map", "best_map")
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("m"))), F.lit(0)).cast("bigint").alias(f"{kind}_rows")
+
+    counts = kinds.agg(F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("relevant_rows"), *map(total, ["seen", "unknown", "reachable"]))
+    return best.join(counts, F.lit(True)).select(  # one row each
+        "n_users", "relevant_rows", "seen_rows", "unknown_rows", "reachable_rows", "best_map")

@@ -278,6 +278,68 @@ def related_products(reviews: DataFrame, k: int = 10, anonymous: str = "unknown"
                     "shared_reviewers", "similarity"))
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(vid, root): per vertex of the symmetric edges (src, dst), the smallest vertex it can reach.
+
+    Each pass takes the smallest root among the neighbours, then the root's own
+    root, so that a long chain needs few passes.
+    """
+    edges = reliable_checkpoint(edges)
+    roots = reliable_checkpoint(edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("root")).withColumnRenamed("src", "vid"))
+    total = None
+    while (now := roots.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]) != total:  # roots only ever get smaller
+        total = now
+        near = (edges.join(roots, F.col("dst") == F.col("vid")).groupBy("src").agg(F.min("root").alias("near")))
+        nearest = reliable_checkpoint(roots.join(near, F.col("vid") == F.col("src")).select("vid", F.least("root", "near").alias("root")))
+        roots = reliable_checkpoint(nearest.join(nearest.select(F.col("vid").alias("root"), F.col("root").alias("top")), "root")
+                                    .select("vid", F.col("top").alias("root")))
+    return roots
+
+
+def reviewer_rings(reviews: DataFrame, min_shared: int = 3, anonymous: str = "unknown") -> DataFrame:
+    """Reviewers connected by links between people who review largely the same products.
+
+    A link needs ``min_shared`` common products that are at least half of all
+    products of either reviewer.  Such a pair also shares one of the rarest
+    products of each, about half of them, so only these are paired up and
+    popular products hardly ever are.  Reviewers of equal product sets are
+    compared as one.  Returns ``user_id, ring_id, ring_size, links, products``.
+    """
+    pairs = reliable_checkpoint(reviewer_pairs(reviews.filter(F.col("user_id") != anonymous)))
+    counts = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("products")).filter(F.col("products") >= min_shared)
+    classes = reliable_checkpoint(reviewer_classes(pairs).join(counts, "user_id"))
+    ids = vertex_ids(classes.select("member_of"), "member_of")
+    sets = reliable_checkpoint(classes.filter(F.col("user_id") == F.col("member_of")).join(ids, "user_id")
+                               .select("user_id", "vid", "size", "products"))
+    readers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    held = reliable_checkpoint(pairs.join(sets, "user_id").join(readers, "product_id").select(
+        "product_id", F.col("vid").alias("user_id"), "products", "reviewers"))
+    rarest = Window.partitionBy("user_id").orderBy("reviewers", "product_id")
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("products") / 2))
+    rare = reliable_checkpoint(held.withColumn("place", F.row_number().over(rarest)).filter(
+        F.col("place") <= F.col("products") - needed + 1).select("product_id", "user_id"))
+    sizes = sets.select("vid", "products", "size")
+    left, right = (sizes.toDF(end, f"{end}_products", f"{end}_size") for end in ("src", "dst"))
+    near = (pair_reviewers(rare, rare).filter(F.col("src") < F.col("dst")).distinct().join(left, "src").join(right, "dst")
+            .filter(2 * F.least("src_products", "dst_products") >= F.greatest("src_products", "dst_products")))
+    mine = held.select(F.col("user_id").alias("src"), "product_id")
+    theirs = held.select(F.col("user_id").alias("dst"), "product_id")
+    both = F.col("src_products") + F.col("dst_products")
+    linked = reliable_checkpoint(
+        near.join(mine, "src").join(theirs, ["dst", "product_id"]).groupBy(*near.columns).agg(F.count(F.lit(1)).alias("shared"))
+        .filter((F.col("shared") >= min_shared) & (3 * F.col("shared") >= both)))
+    edges = reliable_checkpoint(linked.select("src", "dst", F.col("dst_size").alias("size")).union(
+        linked.select("dst", "src", "src_size")))
+    roots = smallest_reachable(edges.select("src", "dst"))
+    outside = edges.groupBy(F.col("src").alias("vid")).agg(F.sum("size").alias("outside"))
+    placed = (sets.select(F.col("user_id").alias("member_of"), "vid").join(roots, "vid", "left").join(outside, "vid", "left")
+              .withColumn("root", F.coalesce("root", "vid")))
+    rows = reliable_checkpoint(classes.join(placed, "member_of").withColumn(
+        "links", (F.col("size") - 1 + F.coalesce("outside", F.lit(0))).cast("bigint")).filter(F.col("links") > 0))
+    rings = rows.groupBy("root").agg(F.min("user_id").alias("ring_id"), F.count(F.lit(1)).alias("ring_size"))
+    return rows.join(rings, "root").select("user_id", "ring_id", "ring_size", "links", "products")
+
+
 def approx_distinct_co_reviewers(reviews: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct co-reviewers per user, without building the edge list.
 

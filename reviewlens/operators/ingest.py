@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import epoch_day, floor_div
@@ -35,6 +35,32 @@ def duplicate_review_lines(lines: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
+def compare_file_deliveries(lines: DataFrame) -> DataFrame:
+    """Per delivery of a file (file_name, batch_id): its lines, those new to it and those gone since the one before.
+
+    Every distinct (line_no, line) looks at the deliveries before and after
+    that hold it too: it is new where the one before is not the file's previous delivery, and gone from
+    the file's next delivery where that is not the one after.  Contents thus meet only themselves.
+    """
+    held = reliable_checkpoint(lines.select("file_name", "batch_id", "line_no", "line").distinct())
+    order = Window.partitionBy("file_name").orderBy("batch_id")
+    deliveries = held.select("file_name", "batch_id").distinct().select(
+        "file_name", "batch_id", F.lag("batch_id").over(order).alias("previous"), F.lead("batch_id").over(order).alias("next"))
+    same = Window.partitionBy("file_name", "line_no", "line").orderBy("batch_id")
+    placed = held.withColumns({"before": F.lag("batch_id").over(same), "after": F.lead("batch_id").over(same)}).join(
+        deliveries, ["file_name", "batch_id"])
+    new = (~F.col("before").eqNullSafe(F.col("previous"))).cast("bigint")
+    gone = (F.col("next").isNotNull() & ~F.col("after").eqNullSafe(F.col("next"))).cast("bigint")
+    counts = placed.groupBy("file_name", "batch_id", "next").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(new).alias("new_lines"), F.sum(gone).alias("gone"))
+    lost = counts.select("file_name", F.col("next").alias("batch_id"), F.col("gone").alias("gone_lines")).filter("batch_id IS NOT NULL")
+    status = (F.when(F.col("gone_lines").isNull(), "first")
+              .when((F.col("new_lines") == 0) & (F.col("gone_lines") == 0), "same").otherwise("changed"))
+    return counts.join(lost, ["file_name", "batch_id"], "left").select(
+        "file_name", "batch_id", "lines", F.when(F.col("gone_lines").isNull(), F.col("lines")).otherwise(F.col("new_lines")).alias("new_lines"),
+        F.coalesce("gone_lines", F.lit(0)).cast("bigint").alias("gone_lines"), status.alias("status"))
+
+
 def late_review_lines(lines: DataFrame, lateness_days: int) -> DataFrame:
     """Valid lines reviewed more than ``lateness_days`` before arrival, or after it.
 

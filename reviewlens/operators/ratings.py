@@ -9,7 +9,7 @@ broken by the id in byte order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.expressions import (
@@ -225,3 +225,23 @@ def reviewer_activity_tiers(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviewers"),
         F.sum("n").alias("reviews"),
         round5(F.sum("total") / F.sum("scored")).alias("avg_score")))
+
+
+def pick_helpful_reviews(reviews: DataFrame, k: int = 3, z: float = 1.96) -> DataFrame:
+    """Per product, the k reviews that readers' votes most surely mark as helpful.
+
+    ``certainty`` is the lower end of the Wilson interval of the helpful share,
+    so that 1 of 1 votes says less than 90 of 100.  Exact copies of a row count
+    once; reviews without text or without a helpful vote are left out.
+    """
+    h, t = F.col("helpful_votes"), F.col("total_votes")
+    share = h / t
+    low = ((share + z * z / (2 * t) - z * F.sqrt(share * (1 - share) / t + z * z / (4 * t * t))) / (1 + z * z / t))
+    voted = (reviews.filter(F.trim("text") != "").dropDuplicates()
+             .withColumns({"helpful_votes": helpful_votes("helpfulness"), "total_votes": total_votes("helpfulness")})
+             .filter((h > 0) & (h <= t)).withColumn("certainty", round5(low)))
+    order = Window.partitionBy("product_id").orderBy(
+        F.desc("certainty"), F.desc("total_votes"), F.desc("helpful_votes"), F.desc("review_time"),
+        F.desc_nulls_last("score"), F.asc("user_id"), F.asc("text"))
+    return voted.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k).select(
+        "product_id", "position", "user_id", "review_time", "score", "helpful_votes", "total_votes", "certainty", "text")

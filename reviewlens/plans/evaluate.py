@@ -82,6 +82,23 @@ MEAN_AVERAGE_PRECISION_DISTINCT_STANDIN_SQL = (
 SELECT coalesce(avg(ap), 0.0) AS map, count(*) AS n_users FROM ap
 """)
 
+BEST_POSSIBLE_MAP_SQL = TRAIN_TEST_CTE + EVAL_USERS_CTE + f"""
+k AS (SELECT user_id, product_id, count(*) AS m,
+             CASE WHEN (user_id, product_id) IN (SELECT (user_id, product_id) FROM train) THEN 'seen'
+                  WHEN product_id NOT IN (SELECT product_id FROM train) THEN 'unknown' ELSE 'reachable' END AS kind
+      FROM rel GROUP BY user_id, product_id),
+l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY m DESC, product_id) AS pos FROM k WHERE kind = 'reachable'),
+n AS (SELECT l.user_id, l.pos, row_number() OVER (PARTITION BY l.user_id ORDER BY l.pos) AS number
+      FROM l JOIN rel USING (user_id, product_id) WHERE l.pos <= {DEPTH}),
+a AS (SELECT user_id, coalesce((SELECT sum(number / pos) FROM n WHERE n.user_id = k.user_id), 0.0) / sum(m) AS ap FROM k GROUP BY user_id)
+SELECT (SELECT count(*) FROM a) AS n_users, CAST(coalesce(sum(m), 0) AS BIGINT) AS relevant_rows,
+       CAST(coalesce(sum(m) FILTER (WHERE kind = 'seen'), 0) AS BIGINT) AS seen_rows,
+       CAST(coalesce(sum(m) FILTER (WHERE kind = 'unknown'), 0) AS BIGINT) AS unknown_rows,
+       CAST(coalesce(sum(m) FILTER (WHERE kind = 'reachable'), 0) AS BIGINT) AS reachable_rows,
+       coalesce((SELECT avg(ap) FROM a), 0.0) AS best_map
+FROM k
+"""
+
 TIME_CUTOFF_CTE = """
 WITH c AS (SELECT review_time, sum(count(*)) OVER (ORDER BY review_time) AS at_or_before,
                   sum(count(*)) OVER () AS total
@@ -154,6 +171,11 @@ def mean_average_precision_distinct_standin(spark: SparkSession, data_dir: str)
     return ev.mean_average_precision(standin_average_precision(train, test, distinct=True))
 
 
+def best_possible_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest mean average precision that any recommender of unseen products could reach."""
+    return ev.best_possible_map(*_train_test(spark, data_dir))
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews split 70:30 by one global review-time cut-off."""
     return splits.time_split(reviews(spark, data_dir))

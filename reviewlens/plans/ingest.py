@@ -55,6 +55,22 @@ SELECT file_name, line_no, line, count(*) AS copies, count(DISTINCT batch_id) AS
 FROM review_lines GROUP BY file_name, line_no, line HAVING count(*) > 1
 """
 
+COMPARE_FILE_DELIVERIES_SQL = """
+WITH h AS (SELECT DISTINCT file_name, batch_id, line_no, line FROM review_lines),
+d AS (SELECT file_name, batch_id, count(*) AS lines,
+             lag(batch_id) OVER (PARTITION BY file_name ORDER BY batch_id) AS previous
+      FROM h GROUP BY file_name, batch_id),
+c AS (SELECT d.*,
+        (SELECT count(*) FROM (SELECT line_no, line FROM h WHERE h.file_name = d.file_name AND h.batch_id = d.batch_id
+           EXCEPT SELECT line_no, line FROM h WHERE h.file_name = d.file_name AND h.batch_id = d.previous)) AS added,
+        (SELECT count(*) FROM (SELECT line_no, line FROM h WHERE h.file_name = d.file_name AND h.batch_id = d.previous
+           EXCEPT SELECT line_no, line FROM h WHERE h.file_name = d.file_name AND h.batch_id = d.batch_id)) AS gone
+      FROM d)
+SELECT file_name, batch_id, lines, added AS new_lines, gone AS gone_lines,
+       CASE WHEN previous IS NULL THEN 'first' WHEN added = 0 AND gone = 0 THEN 'same' ELSE 'changed' END AS status
+FROM c
+"""
+
 LATE_REVIEW_LINES_SQL = PARSED_LINES_CTE + f"""
 , t AS (
   SELECT file_name, line_no, batch_id, CAST(val[6] AS BIGINT) AS review_time, arrived_at,
@@ -114,6 +130,11 @@ def duplicate_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_review_lines(review_lines(spark, data_dir))
 
 
+def compare_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery of a file is its first, an exact re-send or a changed one."""
+    return ops.compare_file_deliveries(review_lines(spark, data_dir))
+
+
 def late_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines reviewed long before, or after, the day their file arrived."""
     return ops.late_review_lines(review_lines(spark, data_dir), LATENESS_DAYS)

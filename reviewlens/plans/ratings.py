@@ -244,3 +244,22 @@ FROM u GROUP BY 1
 def reviewer_activity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers, reviews and mean score per reviewer-activity tier."""
     return ops.reviewer_activity_tiers(reviews(spark, data_dir))
+
+
+PICK_HELPFUL_REVIEWS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM reviews),
+v AS (SELECT *, TRY_CAST(regexp_extract(helpfulness, '^(.*)/', 1) AS DOUBLE) AS h,
+             TRY_CAST(regexp_extract(helpfulness, '/([^/]*)$', 1) AS DOUBLE) AS t
+      FROM d WHERE regexp_matches(helpfulness, '{VOTES_SQL_PATTERN}') AND trim(text, ' ') <> ''),
+c AS (SELECT *, {ROUND5.format(x="((h/t + 1.96*1.96/(2*t) - 1.96*sqrt(h/t*(1-h/t)/t + 1.96*1.96/(4*t*t))) / (1 + 1.96*1.96/t))")} AS certainty
+      FROM v WHERE h > 0 AND h <= t)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY certainty DESC, t DESC, h DESC,
+         review_time DESC, score DESC NULLS LAST, user_id, text) AS INTEGER) AS position,
+       user_id, review_time, score, h AS helpful_votes, t AS total_votes, certainty, text
+FROM c QUALIFY position <= 3
+"""
+
+
+def pick_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reviews to show first for every product, by readers' votes."""
+    return ops.pick_helpful_reviews(reviews(spark, data_dir))

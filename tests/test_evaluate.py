@@ -21,6 +21,7 @@ CASES = [
     (jobs.average_precision_standin, jobs.AVERAGE_PRECISION_STANDIN_SQL),
     (jobs.mean_average_precision_standin, jobs.MEAN_AVERAGE_PRECISION_STANDIN_SQL),
     (jobs.mean_average_precision_distinct_standin, jobs.MEAN_AVERAGE_PRECISION_DISTINCT_STANDIN_SQL),
+    (jobs.best_possible_map, jobs.BEST_POSSIBLE_MAP_SQL),
     (jobs.time_split, jobs.TIME_SPLIT_SQL),
     (jobs.standin_map_time_split, jobs.STANDIN_MAP_TIME_SPLIT_SQL),
     (serve.resolve_requested_users, serve.RESOLVE_REQUESTED_USERS_SQL),

@@ -16,6 +16,7 @@ CASES = [
     (jobs.rank_reviewers_by_pagerank, jobs.RANK_REVIEWERS_BY_PAGERANK_SQL),
     (jobs.write_pagerank_report, jobs.WRITE_PAGERANK_REPORT_SQL),
     (jobs.related_products, jobs.RELATED_PRODUCTS_SQL),
+    (jobs.find_reviewer_rings, jobs.FIND_REVIEWER_RINGS_SQL),
     (jobs.top_reviewers_five_star_pagerank, jobs.TOP_REVIEWERS_FIVE_STAR_PAGERANK_SQL),
 ]
 
@@ -121,3 +122,19 @@ def test_classes_give_the_ranks_of_single_vertices(spark, odd_dir):
     single = {r.user_id: r.pagerank for r in ops.pagerank(ops.co_review_edges(reviews), iterations=15).collect()}
     classes = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=15).collect()}
     assert set(single) == set(classes) and all(abs(single[u] - classes[u]) < 1e-9 for u in single)
+
+
+def test_rings_join_chains_and_copies(spark):
+    films = [f"P{i}" for i in range(12)]
+    sets = {"a": films[:6], "b": films[1:7], "c": films[2:8], "d": films[4:10], "e": films[:6], "f": films[:2], "g": films[:2],
+            "unknown": films[:6], "h": films[9:]}
+    rows = [(p, u) for u, products in sets.items() for p in [*products, products[0]]]
+    got = {r.user_id: tuple(r)[1:] for r in ops.reviewer_rings(spark.createDataFrame(rows, "product_id string, user_id string")).collect()}
+    # a, b, c and d hang together link by link; a and e review the same six films.
+    assert got == {"a": ("a", 5, 3, 6), "e": ("a", 5, 3, 6), "b": ("a", 5, 3, 6), "c": ("a", 5, 4, 6), "d": ("a", 5, 1, 6)}
+
+
+def test_smallest_reachable_vertex_of_a_long_chain(spark):
+    chain = [(i, i + 1) for i in range(60)] + [(100, 101)]
+    edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src int, dst int")
+    assert {tuple(r) for r in ops.smallest_reachable(edges).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}

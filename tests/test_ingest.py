@@ -17,6 +17,7 @@ CASES = [
     (jobs.reject_review_lines, jobs.REJECT_REVIEW_LINES_SQL),
     (jobs.review_line_batch_summary, jobs.REVIEW_LINE_BATCH_SUMMARY_SQL),
     (jobs.duplicate_review_lines, jobs.DUPLICATE_REVIEW_LINES_SQL),
+    (jobs.compare_file_deliveries, jobs.COMPARE_FILE_DELIVERIES_SQL),
     (jobs.late_review_lines, jobs.LATE_REVIEW_LINES_SQL),
     (jobs.merge_review_batches, jobs.MERGE_REVIEW_BATCHES_SQL),
 ]

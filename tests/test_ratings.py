@@ -28,6 +28,7 @@ CASES = [
     (jobs.review_volume_by_month, jobs.REVIEW_VOLUME_BY_MONTH_SQL),
     (jobs.product_score_histogram, jobs.PRODUCT_SCORE_HISTOGRAM_SQL),
     (jobs.reviewer_activity_tiers, jobs.REVIEWER_ACTIVITY_TIERS_SQL),
+    (jobs.pick_helpful_reviews, jobs.PICK_HELPFUL_REVIEWS_SQL),
 ]
 
 
