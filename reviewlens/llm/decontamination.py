@@ -4,16 +4,19 @@ The documents' passages and the benchmark's items are rows of a TF-IDF matrix
 over the benchmark's words.  A randomised singular value decomposition finds
 the space in which they vary; each task sums up its share of the sketch.
 Passages near an item in that space are candidates.  Of these, the ones count
-that hold most of the item's words in order (longest common subsequence) and
-most of its answer words, the rarest of the item.
+that hold enough of the item's words in order (longest common subsequence) and
+of its answer words, the rarest third of the item.  Enough is little more than half for a
+long item, so that it is also found with other words put in for some of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,13 @@ from reviewlens.llm.storage import document_keys, free_names, small_batches, sto
 RANK = 64
 STRIDE = 24  # words; a passage is two strides long
 MIN_COSINE = 0.5
-MIN_SHARE = 0.8
-ANSWER_WORDS = 3
+MIN_SHARE = 0.5
+SHORT_ITEM_WORDS = 3  # needed on top of that share, since a few words meet by chance,
+MAX_SHARE = 0.8  # but never more than this share in all
+MIN_ANSWER_SHARE = 0.4
 ITEMS_PER_BLOCK = 20_000
 GROUP_WORDS = 100_000
+FOUND = "id_key bigint, text_key bigint, doc_id bigint, item_id bigint, cosine double, share double"
 _SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -153,39 +159,38 @@ def find_items(documents: DataFrame, benchmark: DataFrame, min_cosine: float = M
     Returns ``id_key, text_key, doc_id, item_id, cosine, share``, one row per
     document and item found; ``share`` is the part of the item's words found in
     order.  Case, white space and ASCII punctuation don't matter.  Items and
-    documents without words match nothing.  Items are read and compared in
-    blocks, so that what each worker holds is bounded.
+    documents without words match nothing.  All items share one space; they are
+    compared ``ITEMS_PER_BLOCK`` at a time, so that a batch of passages never meets more at once.
     """
     spark = documents.sparkSession
     small_batches(spark)
-    found = None
+    vocabulary, ids, items = Vocabulary(), [], []
     rows = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    block: list = []
     for row in rows.toLocalIterator():
         if words := words_of(bytes(row.text)):
-            block.append((row.item_id, words))
-        if len(block) == ITEMS_PER_BLOCK:
-            part = _find_block(documents, block, min_cosine, min_share)
-            found, block = part if found is None else found.unionByName(part), []
-    if block or found is None:
-        part = _find_block(documents, block, min_cosine, min_share)
-        found = part if found is None else found.unionByName(part)
-    return found
-
-
-def _find_block(documents: DataFrame, block: list[tuple[int, list[bytes]]], min_cosine: float, min_share: float) -> DataFrame:
-    schema = "id_key bigint, text_key bigint, doc_id bigint, item_id bigint, cosine double, share double"
-    spark = documents.sparkSession
-    if not block:
-        return spark.createDataFrame([], schema)
-    vocabulary = Vocabulary()
-    items = [np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words]) for _, words in block]
-    weights, vectors = fit_space(documents, items, vocabulary)
+            ids.append(row.item_id)
+            items.append(np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words]))
+    if not items:
+        return spark.createDataFrame([], FOUND)
+    space = spark.sparkContext.broadcast((vocabulary, *fit_space(documents, items, vocabulary)))
+    blocks = [slice(at, at + ITEMS_PER_BLOCK) for at in range(0, len(items), ITEMS_PER_BLOCK)]
+    return reduce(DataFrame.unionByName, (_find_block(documents, space, ids[b], items[b], min_cosine, min_share) for b in blocks))
+
+
+def needed_share(size: int, min_share: float = MIN_SHARE) -> float:
+    """The part of an item of ``size`` words that a passage must hold in order."""
+    return max(min_share, min(MAX_SHARE, min_share + SHORT_ITEM_WORDS / size))
+
+
+def _find_block(documents: DataFrame, space: Broadcast, item_ids: list[int], items: list[np.ndarray],
+                min_cosine: float, min_share: float) -> DataFrame:
+    """Documents that hold one of the given items, by the words and vectors of ``space``."""
+    _, _, vectors = space.value
     targets = _unit(np.stack([vectors[item].sum(axis=0) for item in items]))
-    shared = spark.sparkContext.broadcast((vocabulary, vectors, targets, [item_id for item_id, _ in block], items, weights))
+    block = documents.sparkSession.sparkContext.broadcast((targets, item_ids, items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, vectors, targets, item_ids, items, weights = shared.value
+        (vocabulary, weights, vectors), (targets, item_ids, items) = space.value, block.value
         masks: dict[int, tuple[dict[int, int], set[int]]] = {}
         for batch in batches:
             rows, ids, cosines, shares = [], [], [], []
@@ -200,14 +205,14 @@ def _find_block(documents: DataFrame, block: list[tuple[int, list[bytes]]], min_
                         bits: dict[int, int] = {}
                         for i, word in enumerate(items[item].tolist()):
                             bits[word] = bits.get(word, 0) | 1 << i
-                        masks[item] = bits, set(sorted(bits, key=lambda w: -weights[w])[:ANSWER_WORDS])
+                        masks[item] = bits, set(sorted(bits, key=lambda w: -weights[w])[:max(3, len(bits) // 3)])
                     bits, answer = masks[item]
                     size, at = len(items[item]), int(passage - first[text]) * STRIDE
                     near = texts[text][max(0, at - size):at + 2 * STRIDE + size].tolist()
-                    if 2 * len(answer.intersection(near)) < len(answer):
+                    if len(answer.intersection(near)) < MIN_ANSWER_SHARE * len(answer):
                         continue
                     share = common_subsequence(bits, size, near) / size
-                    if share >= min_share:
+                    if share >= needed_share(size, min_share):
                         old = best.get((text, item), (0.0, 0.0))
                         best[text, item] = max(old[0], float(nearness[passage, item])), max(old[1], share)
                 for (text, item), (cosine, share) in best.items():
@@ -221,7 +226,7 @@ def _find_block(documents: DataFrame, block: list[tuple[int, list[bytes]]], min_
                  pa.array(cosines, pa.float64()), pa.array(shares, pa.float64())],
                 ["id_key", "text_key", "doc_id", "item_id", "cosine", "share"])
 
-    return documents.select(*document_keys(), F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(run, schema)
+    return documents.select(*document_keys(), F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(run, FOUND)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ Statistics of the texts that pass the limits are transformed to roughly
 symmetric values.  For each language and source the minimum covariance
 determinant is approached by concentration steps: mean and covariance of the
 share of documents nearest to the last estimate, starting from medians and
-quartiles.  Documents at a large Mahalanobis distance are rejected.  Small
-groups have no estimate of their own and are held against that of all documents.
+quartiles.  Documents at a large Mahalanobis distance are rejected.  Every
+group's estimate is blended with that of all documents; the group's own part
+grows smoothly with its size, so that a small one is held against all and a large one against itself.
 Everything runs as built-in expressions and aggregates.
 """
 
@@ -19,7 +20,7 @@ from reviewlens.llm.storage import document_keys, stored
 MIN_WORDS = 50
 STEPS = 3
 SHARE = 0.75  # of a group's documents behind an estimate
-MIN_GROUP = 200  # smaller groups are held against the estimate of all documents
+PRIOR = 200  # documents of a group whose own estimate counts as much as that of all
 ALL = 0  # the pool of all documents
 CUTOFF = 50.0  # squared distance; the 0.999 quantile for normal values is 20.5
 MEDIAN_DISTANCE = 4.351  # of a squared distance in five dimensions, for normal values
@@ -64,12 +65,29 @@ def _distance(values: list[str]) -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
-def _estimate(rows: DataFrame, values: list[str]) -> DataFrame:
-    """Per group the mean and the Cholesky factor of the covariance."""
-    n = len(values)
-    table = rows.groupBy("pool").agg(
+def _moments(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Per group the mean and the covariance."""
+    return rows.groupBy("pool").agg(
         *(F.avg(v).alias(f"m{i}") for i, v in enumerate(values)),
-        *(F.covar_pop(values[i], values[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
+        *(F.covar_pop(values[i], values[j]).alias(f"c{i}{j}") for i in range(len(values)) for j in range(i + 1)))
+
+
+def _blended(moments: DataFrame, weights: DataFrame, n: int) -> DataFrame:
+    """Per group the mean and the Cholesky factor of the covariance, drawn towards those of all documents.
+
+    ``weights`` is the part of the group's own.  How far the two means lie apart adds nothing to the
+    covariance, or a small group of junk would widen its own limits.
+    """
+    typical = [name for name in moments.columns if name != "pool"]
+    overall = moments.where(F.col("pool") == ALL).select(*(F.col(name).alias(f"all_{name}") for name in typical))  # one row
+    table = moments.join(weights, "pool").join(F.broadcast(overall), F.lit(True))
+    own = F.col("weight")
+
+    def mixed(name: str) -> Column:
+        return own * F.col(name) + (1 - own) * F.col(f"all_{name}")
+
+    table = table.select("pool", *(mixed(f"m{i}").alias(f"m{i}") for i in range(n)), *(
+        mixed(f"c{i}{j}").alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
     for i in range(n):
         for j in range(i + 1):
             left = F.col(f"c{i}{j}") + (SPREADS[i] ** 2 if i == j else 0)
@@ -80,22 +98,32 @@ def _estimate(rows: DataFrame, values: list[str]) -> DataFrame:
 
 
 def outlier_distances(rows: DataFrame, values: list[str]) -> DataFrame:
-    """Robust squared distance of every row within its ``pool``."""
-    quartiles = rows.groupBy("pool").agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(v) for v in values))
+    """Robust squared distance of every row within its ``pool``.
+
+    The rows of all groups must be there once more under the pool ``ALL``.
+    """
+    size = F.count(F.lit(1))
+    quartiles = stored(rows.groupBy("pool").agg(
+        F.when(F.col("pool") == ALL, 1.0).otherwise(size * size / (size * size + PRIOR ** 2)).alias("weight"),
+        *(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(v) for v in values)), "outlier-quartiles")
+    weights = quartiles.select("pool", "weight")
     start = quartiles.select("pool", *(F.col(v)[1].alias(f"m{i}") for i, v in enumerate(values)), *(
-        (F.greatest((F.col(v)[2] - F.col(v)[0]) / 1.349, F.lit(SPREADS[i])) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
+        (F.pow((F.col(v)[2] - F.col(v)[0]) / 1.349, F.lit(2.0)) if i == j else F.lit(0.0)).alias(f"c{i}{j}")
         for i, v in enumerate(values) for j in range(i + 1)))
-    estimate = stored(start, "outlier-estimates")
+    estimate = stored(_blended(start, weights, len(values)), "outlier-estimates")
     for _ in range(STEPS):
         placed = rows.join(estimate, "pool").select("pool", *values, _distance(values).alias("distance"))
         near = stored(placed.groupBy("pool").agg(F.percentile_approx("distance", SHARE, 1000).alias("within")),
                       "outlier-shares")
-        estimate = stored(_estimate(placed.join(near, "pool").where("distance <= within"), values), "outlier-estimates")
+        moments = stored(_moments(placed.join(near, "pool").where("distance <= within"), values), "outlier-moments")
+        estimate = stored(_blended(moments, weights, len(values)), "outlier-estimates")
     placed = rows.join(estimate, "pool").select(*rows.columns, _distance(values).alias("distance"))
-    # A covariance of the nearest share is too small; the median distance sets it right.
-    scale = stored(placed.groupBy("pool").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale")),
-        "outlier-scales")
+    # A covariance of the nearest share is too small; the median distance sets it right, for a small group mostly that of all.
+    scale = stored(placed.groupBy("pool").agg(F.log(F.greatest(
+        F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0))).alias("scale")), "outlier-scales")
+    overall = scale.where(F.col("pool") == ALL).select(F.col("scale").alias("all_scale"))
+    scale = scale.join(weights, "pool").join(F.broadcast(overall), F.lit(True)).select(
+        "pool", F.exp(F.col("weight") * F.col("scale") + (1 - F.col("weight")) * F.col("all_scale")).alias("scale"))
     return placed.join(scale, "pool").withColumn("distance", F.col("distance") / F.col("scale"))
 
 
@@ -104,8 +132,8 @@ def judge_texts(documents: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of the words lie in
     three-word windows that the text repeats.  The others are kept unless they
-    are outliers among the documents of their language and source or, if these
-    are fewer than ``MIN_GROUP``, among all documents within the limits.  Null
+    are outliers among the documents of their language and source; the fewer
+    these are, the more all documents within the limits count instead.  Null
     texts have no words; null languages and sources are groups of their own.
     """
     rows = stored(text_statistics(documents).withColumn(
@@ -113,17 +141,15 @@ def judge_texts(documents: DataFrame) -> DataFrame:
         "text-statistics")
     passed = rows.where("NOT base_failed")
     group = F.xxhash64(F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0")))
-    large = stored(passed.groupBy(group.alias("pool")).count().where(F.col("count") >= MIN_GROUP), "outlier-groups")
     share = [("word_chars", "n_words"), ("n_symbols", "word_chars")]
     ratios = [F.col(a) / F.greatest(F.col(b), F.lit(1)) for a, b in share]
     padded = F.col("n_words") + PADDING
-    own = F.when(F.col("count").isNotNull(), F.col("pool")).otherwise(ALL)
-    values = passed.withColumn("pool", group).join(large, "pool", "left").select(
-        "id_key", "text_key", own.alias("own"), F.explode(F.array_distinct(F.array(own, F.lit(ALL).cast("bigint")))).alias("pool"),
+    values = passed.select(
+        "id_key", "text_key", F.explode(F.array(group, F.lit(ALL).cast("bigint"))).alias("pool"),
         F.log("n_words").alias("x0"), (3 * F.log(ratios[0])).alias("x1"), (10 * F.sqrt(ratios[1])).alias("x2"),
         (100 * F.col("n_dup_lines") / padded).alias("x3"), (20 * F.col("n_repeat_words") / padded).alias("x4"))
     judged = outlier_distances(stored(values, "outlier-values"), [f"x{i}" for i in range(5)])
-    outliers = stored(judged.where((F.col("distance") > CUTOFF) & (F.col("pool") == F.col("own")))
+    outliers = stored(judged.where((F.col("distance") > CUTOFF) & (F.col("pool") != ALL))
                       .select("id_key", "text_key").distinct().withColumn("outlier", F.lit(True)), "outliers")
     return rows.join(outliers, ["id_key", "text_key"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -3,8 +3,8 @@
 A byte-level tokenizer never merges across the point where a word ends and
 white space begins, so a text is the sum of its pre-tokens (white space and the
 word after it).  The lengths of frequent pre-tokens are broadcast in one small
-table; the others are encoded once per worker and remembered there.  No
-pre-token is shuffled but each task's short list of frequent ones.
+table; the others are encoded once per worker and remembered there from task to task.  No
+pre-token is shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from uuid import uuid4
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +29,7 @@ PRE_TOKEN = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+\Z")
 OTHER_SPACE = re.compile(rb"(?:[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)[\t-\r ]")
 TABLE_SIZE = 32_768
 TASK_LIST = 4_096
+SAMPLE_TASKS = 16
 CACHE_SIZE = 1_000_000
 
 
@@ -43,6 +46,16 @@ class Lengths(dict):
         super().__init__(frequent)
         self.frequent, self.tokenizer = frequent, tokenizer
 
+    _of_worker: tuple[str, Lengths] | None = None
+
+    @classmethod
+    def of_worker(cls, frequent: Broadcast, path: str) -> Lengths:
+        """The table that this worker process fills, kept for its later tasks of the same job."""
+        key = f"{frequent.value[0]} {path}"
+        if cls._of_worker is None or cls._of_worker[0] != key:
+            cls._of_worker = key, cls(frequent.value[1], load_tokenizer(path))
+        return cls._of_worker[1]
+
     def __missing__(self, piece: bytes) -> int:
         count = len(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
         if len(self) >= CACHE_SIZE:
@@ -61,21 +74,25 @@ def token_length(text: bytes, lengths: Lengths) -> int:
 
 
 def frequent_pre_tokens(documents: DataFrame, size: int = TABLE_SIZE) -> list[bytes]:
-    """The pre-tokens that lead the tasks' lists of frequent ones, at most ``size``."""
+    """The pre-tokens that lead the lists of ``SAMPLE_TASKS`` tasks, at most ``size``.
+
+    The table only saves work: a pre-token that it lacks is counted all the
+    same.  So the lists of the first tasks to have any are enough, and taking a
+    fixed number of rows runs no others and shuffles nothing.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in batch.column(0).to_pylist() if len(seen) < 50 * TASK_LIST else ():
                 seen.update(PRE_TOKEN.findall(text or b""))
-            if len(seen) > 50 * TASK_LIST:
-                seen = Counter(dict(seen.most_common(10 * TASK_LIST)))
         top = [(piece, n) for piece, n in seen.most_common(TASK_LIST) if len(piece) <= 64]
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())],
                                          ["piece", "n"])
 
-    listed = documents.select(F.col("text").cast("binary")).mapInArrow(run, "piece binary, n bigint")
-    return [bytes(row.piece) for row in listed.groupBy("piece").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "piece").limit(size).collect()]
+    total: Counter = Counter()
+    for row in documents.select(F.col("text").cast("binary")).mapInArrow(run, "piece binary, n bigint").take(SAMPLE_TASKS * TASK_LIST):
+        total[bytes(row.piece)] += row.n
+    return [piece for piece, _ in total.most_common(size)]
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -89,10 +106,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 512) ->
     tokenizer = load_tokenizer(tokenizer_path)
     table = {piece: len(tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
              for piece in frequent_pre_tokens(documents)}
-    frequent = documents.sparkSession.sparkContext.broadcast(table)
+    frequent = documents.sparkSession.sparkContext.broadcast((uuid4().hex, table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = Lengths(frequent.value, load_tokenizer(tokenizer_path))
+        lengths = Lengths.of_worker(frequent, tokenizer_path)
         for batch in batches:
             texts = [text or b"" for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

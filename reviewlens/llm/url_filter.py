@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-MAX_LISTED = 20_000_000
-
 
 class BloomFilter:
     """Bit map over keys given as two 64-bit hashes each."""
@@ -85,11 +83,9 @@ def build_cascade(listed: list[str], universe: DataFrame) -> Cascade:
 
     The first level's error rate follows from the universe's size, so that about
     as many keys as are listed pass by mistake; only these come to the driver.
-    The cascade thus takes a few bytes a listed key, of which there may be at
-    most ``MAX_LISTED``.
+    The cascade thus takes a few bytes a listed key, always less than the list
+    that the caller holds already, and may be broadcast wherever that list fits.
     """
-    if len(listed) > MAX_LISTED:
-        raise ValueError(f"{len(listed)} listed keys; a cascade to broadcast holds at most {MAX_LISTED}")
     cascade, inside = Cascade(), np.unique(key_hashes(listed), axis=0)
     if not len(inside):
         return cascade

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from reviewlens.llm import decontamination
 from reviewlens.llm.decontamination import common_subsequence, decontaminate, find_items
 
 PICK = random.Random(8)
@@ -44,3 +47,17 @@ def test_subsequence_length():
     assert common_subsequence(bits, 4, [1, 9, 2, 3, 1]) == 4
     assert common_subsequence(bits, 4, [3, 2, 1]) == 2
     assert common_subsequence(bits, 4, []) == 0
+
+
+@pytest.mark.parametrize("block", [20_000, 7])
+def test_items_with_replaced_words_are_found(documents, spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", block)
+    pick = random.Random(3)
+    items = {i: prose(pick.randrange(20, 60)) for i in range(40)}
+    rows = [(i, prose(pick.randrange(50, 900))) for i in range(100, 500)]
+    for i, text in items.items():
+        words = [pick.choice(RARE) if pick.random() < 0.3 else word for word in text.split()]
+        rows.append((i, f"{prose(pick.randrange(300))} {' '.join(words)} {prose(pick.randrange(300))}"))
+    got = find_items(documents(rows), spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()
+    assert {r.doc_id for r in got} <= set(items) and all(r.doc_id == r.item_id for r in got)
+    assert len({r.doc_id for r in got}) >= 36
