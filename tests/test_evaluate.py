@@ -90,6 +90,19 @@ def test_time_split_ties_and_share(spark):
     assert splits.time_cutoff(df) == 500
 
 
+def test_unseen_candidates_expand_after_all_joins(spark, odd_dir):
+    train = jobs.scored(jobs.reviews(spark, odd_dir))
+    users = train.select("user_id")
+    whole = rec.unseen_candidates(users, train)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[:plan.index("Generate")] and "Exchange" not in plan[:plan.index("Generate")]
+    expected = {(u.user_id, p.product_id) for u in users.distinct().collect() for p in train.select("product_id").distinct().collect()}
+    expected -= {(r.user_id, r.product_id) for r in train.collect()}
+    for pairs in (whole, rec.unseen_candidates(users, train, block=3)):
+        rows = [tuple(r) for r in pairs.collect()]
+        assert len(rows) == len(expected) and set(rows) == expected
+
+
 def test_unseen_candidates_with_chunked_positions(spark, odd_dir):
     from reviewlens.operators import ranking
     train = jobs.scored(jobs.reviews(spark, odd_dir))
