@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import graph as ops
+from reviewlens.operators.overlap import most_similar, overlaps
 from reviewlens.plans import graph as jobs
 from tests.oracle import assert_matches_sql, duckdb_result
 
@@ -37,6 +38,24 @@ def test_chunked_self_join_gives_the_same_edges(spark, odd_dir):
     assert whole == chunked and len(whole) > 0
 
 
+@pytest.mark.parametrize("job", [jobs.co_review_edges])
+def test_pairs_of_reviewers_or_products_are_not_shuffled(spark, odd_dir, job):
+    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and " distinct" not in plan
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert all("_left" not in line and "product_id" not in line for line in joins)
+
+
+def test_blocks_keep_the_most_similar(spark):
+    # Products a, b, c share all reviewers, d half of them; ties go to the smaller id.
+    held = {"a": range(4), "b": range(4), "c": range(4), "d": range(2)}
+    rows = spark.createDataFrame([(f"u{u}", p, len(users)) for p, users in held.items() for u in users], "item string, member string, weight bigint")
+    for block in (1, 100):
+        found = overlaps(rows, most_similar(1), "src string, dst string, shared bigint, similarity double", block).collect()
+        best = {src: min((-r.similarity, r.dst, r.shared) for r in found if r.src == src) for src in held}
+        assert best == {"a": (-1.0, "b", 4), "b": (-1.0, "a", 4), "c": (-1.0, "a", 4), "d": (-0.5, "a", 2)}
+
+
 def test_four_cliques(spark):
     # Four products shared by 99 users; user 46 links the two largest groups.
     groups = {"A": range(0, 47), "B": range(46, 72), "C": range(72, 88), "D": range(88, 99)}
