@@ -38,7 +38,7 @@ def test_chunked_self_join_gives_the_same_edges(spark, odd_dir):
     assert whole == chunked and len(whole) > 0
 
 
-@pytest.mark.parametrize("job", [jobs.co_review_edges, jobs.co_reviewer_degree])
+@pytest.mark.parametrize("job", [jobs.co_review_edges, jobs.co_reviewer_degree, jobs.related_products])
 def test_pairs_of_reviewers_or_products_are_not_shuffled(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInArrow" in plan and " distinct" not in plan
