@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import graph as ops
-from reviewlens.operators.overlap import most_similar, overlaps
+from reviewlens.operators.overlap import most_similar, overlaps, repeated_links
 from reviewlens.plans import graph as jobs
 from tests.oracle import assert_matches_sql, duckdb_result
 
@@ -56,6 +56,23 @@ def test_blocks_keep_the_most_similar(spark):
         assert best == {"a": (-1.0, "b", 4), "b": (-1.0, "a", 4), "c": (-1.0, "a", 4), "d": (-0.5, "a", 2)}
 
 
+def test_surplus_of_shared_products(spark):
+    # 1 and 2 share three products, 3 shares one of them with both; 2 stands for five reviewers.
+    rows = spark.createDataFrame([(p, u, 5 if u == 2 else 1) for p, u in [(7, 1), (8, 1), (9, 1), (7, 2), (8, 2), (9, 2), (9, 3)]],
+                                 "item int, member int, weight bigint")
+    found = overlaps(rows, repeated_links, "src int, reached bigint, dsts array<int>, extra array<int>").collect()
+    assert sorted(map(tuple, found)) == [(1, 6, [2], [2]), (2, 2, [1], [2]), (3, 6, [], [])]
+
+
+def test_edge_lists_in_pieces_give_the_ranks_of_the_co_review_graph(spark, odd_dir, monkeypatch):
+    reviews = jobs.reviews(spark, odd_dir).filter(F.col("score") == 5.0)
+    whole = {r.user_id: r.pagerank for r in ops.co_review_pagerank(reviews, iterations=5).collect()}
+    monkeypatch.setattr(ops, "ADJACENCY_CHUNK", 3)
+    monkeypatch.setattr(ops, "HOT_SOURCE_EDGES", 20)
+    pieces = {r.user_id: r.pagerank for r in ops.pagerank(ops.co_review_edges(reviews), iterations=5).collect()}
+    assert set(whole) == set(pieces) and all(abs(whole[u] - pieces[u]) < 1e-9 for u in whole)
+
+
 def test_four_cliques(spark):
     # Four products shared by 99 users; user 46 links the two largest groups.
     groups = {"A": range(0, 47), "B": range(46, 72), "C": range(72, 88), "D": range(88, 99)}
