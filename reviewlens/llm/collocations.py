@@ -6,19 +6,19 @@ merged with itself on piece and adjacent position, the longer phrases are
 counted by group, and only occurrences of frequent ones are kept and stored
 for the next length, since a frequent phrase has no rare part.
 
-A row of a stored relation is a text: an array with the 64-bit key of the
-phrase that starts at each position, or 0 where a piece ends or no frequent
-phrase starts.  Equal position and piece thus lie side by side, the merge needs no
+A row of a stored relation is a text: the 64-bit keys of the phrases that start
+at each position, as bytes, with a 0 where a piece ends or no frequent phrase
+starts.  Equal position and piece thus lie side by side, the merge needs no
 shuffle, and only counts per phrase travel between tasks.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -29,7 +29,8 @@ LONGEST = 5
 LEAST_COUNT = 100
 LISTED = 2_000
 NO_LANGUAGE = "und"
-BREAK = b"."
+LONG_WORD = 64
+READ_AT_ONCE = 4_000_000
 KNOWN_WORDS = 1_000_000
 MERGED_AT_ONCE = 4_000_000
 KEY_BITS = 16
@@ -40,72 +41,104 @@ BITMAP_BITS = 1 << 15
 _PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(b",;:!?\n\v\f\r\t", b"." * 9 + b" "))
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    """Words of a UTF-8 text in order, with ``BREAK`` after every piece."""
-    return ((text or b"").translate(_PLAIN) + BREAK).replace(BREAK, b" . ").split()
-
-
 class _Words:
-    """Numbers, keys and counts of the words that a task has met; number 0 is the break."""
-
-    def __init__(self):
-        self.languages: dict[str, dict[bytes, int]] = {}
-        self.names, self.keys, self.counts = [("", b"")], array("q", [0]), np.zeros(1, np.int64)
-
-    def numbers(self, lang: str, text: bytes | None) -> np.ndarray:
-        if lang not in self.languages:
-            self.languages[lang] = _Numbers(self, lang)
-        words = tokens(text)
-        return np.fromiter(map(self.languages[lang].__getitem__, words), np.int64, len(words))
-
-    def keys_of(self, numbers: np.ndarray) -> np.ndarray:
-        """Keys of the numbered words, which are counted."""
-        counts = np.bincount(numbers, minlength=len(self.names))
-        counts[:len(self.counts)] += self.counts
-        self.counts = counts
-        return np.array(self.keys)[numbers]
-
-
-class _Numbers(dict):
-    def __init__(self, words: _Words, lang: str):
-        super().__init__({BREAK: 0})
-        self.words, self.lang = words, lang
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words.names)
-        self.words.names.append((self.lang, word))
-        self.words.keys.append((xxh64_intdigest(self.lang.encode() + b" " + word) or 1) - (1 << 63) or 1)
-        return number
+    """The words of many texts at once: where each starts and ends in ``letters``, its language and its key."""
+
+    def __init__(self, langs: pa.Array, texts: pa.Array):
+        parts = texts.to_pylist()
+        self.letters = b".".join([b"", *parts, b"." * 8]).translate(_PLAIN)
+        self.bytes = np.frombuffer(self.letters, np.uint8)
+        inside = (self.bytes != ord(".")) & (self.bytes != ord(" "))
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.first = np.searchsorted(self.starts, np.cumsum([1, *(len(part) + 1 for part in parts)]))
+        langs = langs.dictionary_encode()
+        self.names = langs.dictionary
+        self.lang = np.repeat(langs.indices.to_numpy(), np.diff(self.first))
+        self.keys = self._keys()
+
+    def _keys(self) -> np.ndarray:
+        """64-bit hashes of language and word, mixed from eight bytes at a time."""
+        seeds = np.array([xxh64_intdigest(name.encode()) for name in self.names.to_pylist()], np.uint64)
+        sizes = self.ends - self.starts
+        keys = _mixed(seeds[self.lang] + sizes.astype(np.uint64))
+        eights = np.ndarray(len(self.letters) - 7, "<u8", self.letters, strides=(1,))
+        left = np.flatnonzero(sizes <= LONG_WORD)
+        for at in range(0, LONG_WORD, 8):
+            unused = np.maximum(8 - (sizes[left] - at), 0).astype(np.uint64) * np.uint64(8)
+            keys[left] = _mixed(keys[left] ^ (eights[self.starts[left] + at] << unused))
+            left = left[sizes[left] > at + 8]
+        for i in np.flatnonzero(sizes > LONG_WORD):
+            keys[i] = xxh64_intdigest(self.letters[self.starts[i]:self.ends[i]], int(keys[i]))
+        return np.where(keys == 0, np.uint64(1), keys).view(np.int64)
+
+    def texts(self) -> pa.Array:
+        """Per text the keys of its words in order, with 0 after every piece."""
+        piece = np.cumsum(self.bytes == ord("."), dtype=np.int32)[self.starts]
+        ends = np.append(0, np.cumsum(np.diff(piece, append=-1) != 0))
+        at = np.arange(len(ends)) + ends
+        keys = np.zeros(at[-1], np.int64)
+        keys[at[:-1]] = self.keys
+        return _rows(keys, at[self.first])
+
+    def counted(self) -> pa.Table:
+        """``key, lang, phrase, n`` of the distinct words."""
+        keys, first, n = np.unique(self.keys, return_index=True, return_counts=True)
+        starts, sizes = self.starts[first], (self.ends - self.starts)[first]
+        offsets = np.append(0, np.cumsum(sizes))
+        letters = self.bytes[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+        phrases = pa.Array.from_buffers(pa.string(), len(keys), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
+        return pa.table([pa.array(keys), self.names.take(pa.array(self.lang[first])), phrases, pa.array(n)], ["key", "lang", "phrase", "n"])
+
+
+def _rows(keys: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the keys between two offsets each."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(keys)])
+
+
+def _keys(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(texts.to_pylist()), np.int64)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of texts with at most about ``READ_AT_ONCE`` bytes, or a single text."""
+    for batch in batches:
+        portion = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64) // READ_AT_ONCE
+        begins = np.flatnonzero(np.diff(portion, prepend=-1))
+        for begin, end in zip(begins, np.append(begins[1:], len(batch))):
+            yield batch.slice(begin, end - begin)
 
 
 def _word_relation(documents: DataFrame) -> DataFrame:
     """Two kinds of rows: the word keys of a text (``keys``), and words counted by a task."""
-    names = ["keys", "key", "lang", "phrase", "n"]
-
-    def rows(keys: pa.Array, key: pa.Array, lang: pa.Array, phrase: pa.Array, n: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([keys, key, lang, phrase, n], names)
-
-    def counted(words: _Words) -> pa.RecordBatch:
-        lang, phrase = zip(*words.names[1:])
-        return rows(pa.nulls(len(lang), pa.list_(pa.int64())), pa.array(np.array(words.keys)[1:]), pa.array(lang, pa.string()),
-                    pa.array([word.decode("utf-8", "replace") for word in phrase]), pa.array(words.counts[1:]))
+    def counted(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        words = pa.concat_tables(tables)
+        keys = words["key"].to_numpy()
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] - 1))
+        n = np.add.reduceat(words["n"].to_numpy()[order], first)
+        words = words.take(pa.array(order[first])).set_column(3, "n", pa.array(n))
+        yield from words.add_column(0, "keys", pa.nulls(len(words), pa.binary())).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
-        for batch in batches:
-            if not len(batch):
+        tables, size = [], 0
+        for batch in _portions(batches):
+            words = _Words(batch.column(0), batch.column(1))
+            if not len(words.keys):
                 continue
-            texts = [words.numbers(lang, text) for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            keys = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, texts)]), pa.int32()), pa.array(words.keys_of(np.concatenate(texts))))
-            yield rows(keys, *(pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.string(), pa.string(), pa.int64())))
-            if len(words.names) > KNOWN_WORDS:
-                yield counted(words)
-                words = _Words()
-        if len(words.names) > 1:
-            yield counted(words)
+            texts = words.texts()
+            yield pa.RecordBatch.from_arrays([texts, *(pa.nulls(len(texts), kind) for kind in (pa.int64(), pa.string(), pa.string(), pa.int64()))],
+                                             ["keys", "key", "lang", "phrase", "n"])
+            tables.append(words.counted())
+            size += len(tables[-1])
+            if size > KNOWN_WORDS:
+                yield from counted(tables)
+                tables, size = [], 0
+        if tables:
+            yield from counted(tables)
 
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
-    return stored(texts.mapInArrow(run, "keys array<bigint>, key bigint, lang string, phrase string, n bigint"), "phrase-words")
+    return stored(texts.mapInArrow(run, "keys binary, key bigint, lang string, phrase string, n bigint"), "phrase-words")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -125,21 +158,20 @@ def _texts(relation: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> D
     """The relation with other keys, without the texts that have none left."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0)
-            keys = change(texts.flatten().to_numpy())
-            sizes = np.diff(texts.offsets.to_numpy())
-            left = np.diff(np.concatenate(([0], np.cumsum(keys != 0)))[np.concatenate(([0], np.cumsum(sizes)))]) > 0
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(sizes[left]))), pa.int32()), pa.array(keys[np.repeat(left, sizes)]))], ["keys"])
+            keys = change(_keys(batch.column(0)))
+            ends = np.append(0, np.cumsum(pc.binary_length(batch.column(0)).to_numpy() // 8))
+            used = (keys != 0) | (np.append(0, keys[:-1]) != 0)  # one 0 is enough to part two phrases
+            offsets = np.unique(np.append(0, np.cumsum(used))[ends])
+            yield pa.RecordBatch.from_arrays([_rows(keys[used], offsets)], ["keys"])
 
-    return stored(relation.mapInArrow(run, "keys array<bigint>"), "phrase-relation")
+    return stored(relation.mapInArrow(run, "keys binary"), "phrase-relation")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The keys of many texts at once."""
     parts, size = [], 0
     for batch in batches:
-        parts.append(batch.column(0).flatten().to_numpy())
+        parts.append(_keys(batch.column(0)))
         size += len(parts[-1])
         if size > MERGED_AT_ONCE:
             yield np.concatenate(parts)
@@ -160,7 +192,7 @@ def _grouped(relation: DataFrame, least: int) -> DataFrame:
             found, n = np.unique(phrases[phrases != 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
-    return stored(relation.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return stored(relation.mapInArrow(run, "key bigint, n bigint").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
                   .where(F.col("n") >= least), "phrase-groups")
 
 
@@ -218,8 +250,8 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     counts = stored(words.where("key IS NOT NULL").groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n")), "phrase-word-counts")
     none = F.lit(None).cast("bigint")
     tables = [stored(counts.where(F.col("n") >= least).select(
-        "lang", "phrase", "n", F.array("n").alias("firsts"), F.array("n").alias("lasts"), F.col("phrase").alias("last"), "key",
-        none.alias("head"), none.alias("tail")), "phrases")]
+        "lang", F.make_valid_utf8("phrase").alias("phrase"), "n", F.array("n").alias("firsts"), F.array("n").alias("lasts"),
+        F.make_valid_utf8("phrase").alias("last"), "key", none.alias("head"), none.alias("tail")), "phrases")]
     relation = _texts(words.where("keys IS NOT NULL").select("keys"), _semi_join(tables[0], most_bits))
     for length in range(2, longest + 1):
         groups = _grouped(relation, least)

@@ -73,3 +73,17 @@ def test_empty_table_and_keys(documents):
 def test_sample_tables(spark, sf_medium):
     rows = [(r.text, r.lang) for r in read_table(spark, sf_medium, "documents").collect()]
     assert sorted(map(tuple, find_collocations(spark, sf_medium).collect())) == brute_force(rows)
+
+
+def test_words_of_any_length(documents):
+    words = [letter * size for letter in ("a", "é") for size in (1, 4, 7, 8, 9, 16, 63, 64, 65, 200)] + ["a" * 8 + "b", "a" * 64 + "b", "a" * 64 + "c"]
+    rows = [(i, " ".join(words[i % 5:] + words[:7]), "web", ("en", "fr")[i % 2]) for i in range(20)]
+    got = collocations(documents(rows), longest=3, least=5)
+    assert sorted(map(tuple, got.collect())) == brute_force([(row[1], row[3]) for row in rows], 3, 5)
+
+
+def test_stored_phrases_take_no_room_for_rare_ones(spark):
+    texts = [np.array(keys, np.int64).tobytes() for keys in ([7, 1, 1, 1, 7, 8, 0, 1, 0], [1, 1, 0], [8, 0])]
+    relation = spark.createDataFrame([(text,) for text in texts], "keys binary").coalesce(1)
+    left = module._texts(relation, lambda keys: np.where(keys > 1, keys, 0)).collect()
+    assert sorted(np.frombuffer(row.keys, np.int64).tolist() for row in left) == [[7, 0, 7, 8, 0], [8, 0]]
