@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +176,17 @@ def test_smallest_reachable_vertex_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101)]
     edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src int, dst int")
     assert {tuple(r) for r in ops.smallest_reachable(edges).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
+
+
+def test_new_edges_need_no_stored_edges(spark):
+    pick = random.Random(3)
+    pairs = sorted({(f"p{pick.randrange(40)}", f"u{pick.randrange(60)}") for _ in range(260)})
+    pick.shuffle(pairs)
+
+    def edges(rows):
+        return {(a, b) for p, a in rows for q, b in rows if p == q and a != b}
+
+    for known in (0, 130, 250):
+        stored, fresh = (spark.createDataFrame(rows, "product_id string, user_id string") for rows in (pairs[:known], pairs[known:]))
+        got = [tuple(row) for row in ops.new_co_review_edges(fresh, stored, chunk=60).collect()]
+        assert len(got) == len(set(got)) and set(got) == edges(pairs) - edges(pairs[:known])
