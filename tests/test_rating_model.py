@@ -189,3 +189,17 @@ def test_tuned_settings(spark, sf_small):
         SELECT count(*), sqrt(avg(power(score - (SELECT avg(score) FROM a), 2))) FROM b
         WHERE user_id IN (SELECT user_id FROM a) AND product_id IN (SELECT product_id FROM a)""")
     assert all(r.validation_rows == n and abs(r.baseline_rmse - baseline) < 1e-9 for r in rows)
+
+
+def test_candidates_that_bring_their_factors_are_scored_without_another_join(low_rank):
+    train, _, model = low_rank
+    users = train.select("user_id").filter(F.col("user_id") < "u20")
+    bare = rec.unseen_candidates(users, train)
+    whole = rec.unseen_candidates(rm_ops.with_user_factors(model, users), train, rm_ops.with_product_factors(model), block=7)
+    expected, found = ({(r.user_id, r.product_id): r.prediction for r in rm_ops.predict(model, pairs).collect()} for pairs in (bare, whole))
+    assert len(found) == bare.count() and found == pytest.approx(expected, abs=1e-5)
+
+
+def test_scored_candidates_are_not_shuffled(spark, odd_dir):
+    plan = jobs.score_unseen_candidates(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Generate inline")]
