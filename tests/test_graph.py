@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import graph as ops
-from reviewlens.operators.overlap import most_similar, overlaps, repeated_links
+from reviewlens.operators.overlap import half_shared, most_similar, overlaps, repeated_links
 from reviewlens.plans import graph as jobs
 from tests.oracle import assert_matches_sql, duckdb_result
 
@@ -190,3 +190,16 @@ def test_new_edges_need_no_stored_edges(spark):
         stored, fresh = (spark.createDataFrame(rows, "product_id string, user_id string") for rows in (pairs[:known], pairs[known:]))
         got = [tuple(row) for row in ops.new_co_review_edges(fresh, stored, chunk=60).collect()]
         assert len(got) == len(set(got)) and set(got) == edges(pairs) - edges(pairs[:known])
+
+
+def _held_sets(pick, members, items):
+    return {u: set(pick.sample(range(items), pick.randint(1, 9))) for u in range(members)}
+
+
+def test_half_shared_sets_are_found_in_any_number_of_blocks(spark):
+    sets = _held_sets(random.Random(5), 150, 14)
+    rows = spark.createDataFrame([(i, u, len(held), True) for u, held in sets.items() for i in held], "item int, member int, weight bigint, rare boolean")
+    expected = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 3 and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    for block in (30, 10**6):
+        found = [tuple(r) for r in half_shared(rows, 3, block).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected and expected
