@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import graph as ops
-from reviewlens.operators.overlap import half_shared, most_similar, overlaps, repeated_links
+from reviewlens.operators.overlap import half_shared, linked_estimates, most_similar, overlaps, repeated_links
 from reviewlens.plans import graph as jobs
 from tests.oracle import assert_matches_sql, duckdb_result
 
@@ -203,3 +203,18 @@ def test_half_shared_sets_are_found_in_any_number_of_blocks(spark):
     for block in (30, 10**6):
         found = [tuple(r) for r in half_shared(rows, 3, block).collect()]
         assert len(found) == len(set(found)) and set(found) == expected and expected
+
+
+def test_sketches_stay_in_their_task(spark, odd_dir):
+    plan = ops.approx_distinct_co_reviewers(jobs.reviews(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "sketch" not in plan
+
+
+def test_estimates_add_up_over_blocks(spark):
+    sets = _held_sets(random.Random(6), 900, 200)
+    rows = spark.createDataFrame([(i, u) for u, held in sets.items() for i in held], "item int, member int")
+    exact = {u: sum(not held.isdisjoint(other) for other in sets.values()) for u, held in sets.items()}
+    for block in (500, 10**6):
+        assert {r.member: round(r.n) for r in linked_estimates(rows, block=block).collect()} == exact
+    rough = {r.member: r.n for r in linked_estimates(rows, positions=256, block=10**6).collect()}
+    assert set(rough) == set(exact) and sum(abs(rough[u] - n) for u, n in exact.items()) < 0.1 * sum(exact.values())
