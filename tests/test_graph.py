@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import graph as ops
+from reviewlens.operators.neighbours import Neighbours
 from reviewlens.operators.overlap import half_shared, linked_estimates, most_similar, overlaps, repeated_links
 from reviewlens.plans import graph as jobs
 from tests.oracle import assert_matches_sql, duckdb_result
@@ -218,3 +219,20 @@ def test_estimates_add_up_over_blocks(spark):
         assert {r.member: round(r.n) for r in linked_estimates(rows, block=block).collect()} == exact
     rough = {r.member: r.n for r in linked_estimates(rows, positions=256, block=10**6).collect()}
     assert set(rough) == set(exact) and sum(abs(rough[u] - n) for u, n in exact.items()) < 0.1 * sum(exact.values())
+
+
+def test_links_between_members_of_several_common_items_take_about_a_byte(spark):
+    pick = random.Random(8)
+    sets = {u: set(pick.sample(range(60), pick.randint(1, 20))) for u in range(500)}
+    weights = {u: pick.randint(1, 4) for u in sets}
+    rows = spark.createDataFrame([(i, u, weights[u]) for u, held in sets.items() for i in held], "item int, member int, weight bigint")
+    values = spark.createDataFrame(list(weights.items()), "member int, value int")
+    expected = {u: sum(weights[v] for v in sets if sets[u] & sets[v]) - 1 for u in sets}
+    repeated = sum(len(sets[u] & sets[v]) > 1 for u in sets for v in sets if u != v)
+    for tile_rows in (100, 10**6):
+        graph = Neighbours(rows, len(sets), tile_rows)
+        arrays = graph.arrays(values)
+        found = graph.summed(arrays, arrays, graph.listed(lambda sums, _: sums), "member int, value double").collect()
+        assert {r.member: round(r.value, 6) for r in found} == expected
+    stored = graph.tiles.select(F.explode("links").alias("part")).agg(F.sum(F.length("part"))).first()[0]
+    assert 100_000 < repeated and stored < 1.5 * repeated
