@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import graph as ops
+from reviewlens.operators import overlap
 from reviewlens.operators.neighbours import Neighbours
-from reviewlens.operators.overlap import half_shared, linked_estimates, most_similar, overlaps, repeated_links
+from reviewlens.operators.overlap import half_shared, link_counts, linked_estimates, most_similar, overlaps, repeated_links
 from reviewlens.plans import graph as jobs
 from tests.oracle import assert_matches_sql, duckdb_result
 
@@ -59,6 +62,33 @@ def test_blocks_keep_the_most_similar(spark):
         assert best == {"a": (-1.0, "b", 4), "b": (-1.0, "a", 4), "c": (-1.0, "a", 4), "d": (-0.5, "a", 2)}
 
 
+def test_linked_members_are_counted_without_pairs(spark, monkeypatch):
+    sets = _held_sets(random.Random(4), 300, 60) | {300: {99}, 301: set(range(60)), None: {1, 2}}
+    rows = spark.createDataFrame([(i, u, 1) for u, held in sets.items() for i in held], "item int, member int, weight bigint")
+    exact = {u: sum(not held.isdisjoint(other) for other in sets.values()) - 1 for u, held in sets.items()}
+    for block in (30, 400, 10**6):
+        found = overlaps(rows, link_counts, "src int, n bigint", block).groupBy("src").agg(F.sum("n").alias("n")).collect()
+        assert dict(map(tuple, found)) == {u: n for u, n in exact.items() if n}
+
+    item, member, right = np.zeros(4_000, np.int64), np.tile(np.arange(2_000), 2), np.repeat([False, True], 2_000)
+    monkeypatch.setattr(overlap, "pairs_of", None)  # four million pairs
+    [counts] = link_counts(pa.array(range(2_000)), np.ones(2_000), item, member, right, None)
+    assert counts["n"].to_pylist() == [1_999] * 2_000
+
+
+def test_null_users_and_products_count_as_one_each(spark):
+    pairs = [("a", "u"), ("a", "v"), ("a", None), (None, "w"), (None, "v"), (None, "v"), ("b", "x"), ("c", None)]
+    assert sorted(map(tuple, ops.co_reviewer_degree(_pairs(spark, pairs)).collect()), key=str) == [
+        ("u", 1, 2), ("v", 2, 3), ("w", 1, 1), ("x", 1, 0), (None, 2, 0)]
+    assert ops.co_reviewer_degree(_pairs(spark, [])).collect() == []
+
+
+def test_rows_are_sent_once_per_block(spark):
+    rows = spark.createDataFrame([(u % 7, u, 1) for u in range(90)], "item int, member int, weight bigint")
+    plan = overlaps(rows, link_counts, "src int, n bigint", 10)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "Union" not in plan
+
+
 def test_surplus_of_shared_products(spark):
     # 1 and 2 share three products, 3 shares one of them with both; 2 stands for five reviewers.
     rows = spark.createDataFrame([(p, u, 5 if u == 2 else 1) for p, u in [(7, 1), (8, 1), (9, 1), (7, 2), (8, 2), (9, 2), (9, 3)]],
