@@ -64,21 +64,31 @@ def word_counts_per_product(reviews: DataFrame) -> DataFrame:
                  F.sum("row").cast("bigint").alias("review_count")))
 
 
-def product_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+COMMON_WORDS = 20_000
+
+
+def product_keywords(reviews: DataFrame, k: int = 10, common: int = COMMON_WORDS) -> DataFrame:
     """Per product, the k words that set its review texts apart (TF-IDF over products).
 
     Words are the non-empty pieces between spaces.  A word weighs its
     occurrences in the product times the logarithm of all products over those
     whose texts hold it; words of every product are left out.
+
+    Words that hold over one in ``common`` of all (product, word) rows are
+    fewer than ``common`` at any size, so they are broadcast and their rows,
+    most of the table, stay in place; only rows of rarer words are shuffled by word.
     """
     words = reviews.select("product_id", F.explode(F.filter(F.split("text", " "), lambda w: w != "")).alias("word"))
     counts = reliable_checkpoint(words.groupBy("product_id", "word").agg(F.count(F.lit(1)).alias("word_count")))
     products = counts.agg(F.count_distinct("product_id")).first()[0]
-    spread = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("product_count"))
-              .filter(F.col("product_count") < products))
+    spread = reliable_checkpoint(counts.groupBy("word").agg(F.count(F.lit(1)).alias("product_count")))
+    is_common = F.col("product_count") * common > (spread.agg(F.sum("product_count")).first()[0] or 0)
+    often = F.broadcast(spread.filter(is_common))
+    found = counts.join(often, "word").unionByName(
+        counts.join(often, "word", "left_anti").join(spread.filter(~is_common), "word")).filter(F.col("product_count") < products)
     weight = round5(F.col("word_count") * F.log(F.lit(products) / F.col("product_count")))
     order = Window.partitionBy("product_id").orderBy(F.desc("weight"), F.asc("word"))
-    return (counts.join(spread, "word").withColumn("weight", weight)
+    return (found.withColumn("weight", weight)
             .withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
             .select("product_id", "position", "word", "word_count", "product_count", "weight"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from reviewlens.functions.expressions import tokens
 from reviewlens.operators import text as ops
 from reviewlens.plans import text as jobs
+from reviewlens.session import session_conf
 from reviewlens.sources.tables import REVIEW_SCHEMA
 from tests.oracle import assert_matches_sql
 
@@ -69,3 +70,20 @@ def test_approx_top_words_error_bounds(spark, sf_medium, tracked):
     assert all(w in listed for w, f in exact.items() if f > kth + 2 * bound)
     order = [(-r.word_count, r.word) for r in got]
     assert order == sorted(order)
+
+
+def test_keywords_are_the_same_for_common_and_rare_words(spark):
+    rows = [(f"p{i % 9}", "u", " ".join(f"w{i * j % (7 + i % 5)}" for j in range(12))) for i in range(60)]
+    rows += rows[:20] + [("p1", "u", None), ("p2", "u", "  "), ("p3", "u", "only  here here"), ("alone", "u", "new new"), ("empty", "u", "")]
+    reviews = _reviews(spark, rows)
+    rare, some, every = (sorted(map(tuple, ops.product_keywords(reviews, 4, common).collect())) for common in (1, 12, 10**6))
+    assert rare == some == every and len(rare) > 30
+    assert ("alone", 1, "new", 2, 1, 4.60517) in rare
+    assert ops.product_keywords(_reviews(spark, [("p", "u", None)])).collect() == []
+
+
+def test_counts_of_common_words_are_joined_in_place(spark):
+    reviews = _reviews(spark, [(f"p{i}", "u", f"a b w{i}") for i in range(9)])
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = ops.product_keywords(reviews, common=12)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [word" in plan and plan.count("SortMergeJoin") == 1
