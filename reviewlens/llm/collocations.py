@@ -34,6 +34,7 @@ READ_AT_ONCE = 4_000_000
 KNOWN_WORDS = 1_000_000
 MERGED_AT_ONCE = 4_000_000
 KEY_BITS = 16
+GROUP_BITS = 32
 MOST_FILTER_BITS = 1 << 27
 BITMAP_BITS = 1 << 15
 
@@ -181,46 +182,51 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _grouped(relation: DataFrame, least: int) -> DataFrame:
-    """Count the phrases one word longer than those of the relation; ``key, n`` of the frequent ones.
+    """Count groups of the phrases one word longer than those of the relation; ``key`` of the frequent groups.
 
-    Most phrases met here are rare, so nothing but key and count is shuffled,
-    the keys in ascending order, which compresses well.
+    Phrases whose keys start with the same ``GROUP_BITS`` bits are a group, so
+    none in a rare group is frequent.  Most phrases met here are rare, so
+    nothing but these bits and the count is shuffled, in ascending order, which compresses well.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for heads in _runs(batches):
             phrases = merged(heads)
-            found, n = np.unique(phrases[phrases != 0], return_counts=True)
+            found, n = np.unique(_first_bits(phrases[phrases != 0], GROUP_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
     return stored(relation.mapInArrow(run, "key bigint, n bigint").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
-                  .where(F.col("n") >= least), "phrase-groups")
+                  .where(F.col("n") >= least).select("key"), "phrase-groups")
 
 
-def _parts(relation: DataFrame, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """For the phrases that ``keep`` leaves, the keys of their parts without the last (``head``) and
-    without the first word (``tail``)."""
+def _first_bits(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _counted(relation: DataFrame, keep: Callable[[np.ndarray], np.ndarray], least: int) -> DataFrame:
+    """The frequent phrases among those that ``keep`` leaves: ``key, n`` and the keys of their parts without the
+    last (``head``) and without the first word (``tail``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for heads in _runs(batches):
             phrases = keep(merged(heads))
             at = np.flatnonzero(phrases)
-            found, first = np.unique(phrases[at], return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(heads[at[first]]), pa.array(heads[at[first] + 1])],
-                                             ["key", "head", "tail"])
+            found, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(heads[at[first]]), pa.array(heads[at[first] + 1]), pa.array(n)],
+                                             ["key", "head", "tail", "n"])
 
-    return relation.mapInArrow(run, "key bigint, head bigint, tail bigint").groupBy("key").agg(
-        F.min("head").alias("head"), F.min("tail").alias("tail"))
+    return relation.mapInArrow(run, "key bigint, head bigint, tail bigint, n bigint").groupBy("key").agg(
+        F.min("head").alias("head"), F.min("tail").alias("tail"), F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _semi_join(frequent: DataFrame, most_bits: int) -> Callable[[np.ndarray], np.ndarray]:
-    """Function that blanks the keys of phrases that are not frequent.
+def _semi_join(frequent: DataFrame, most_bits: int, bits: int = 64) -> Callable[[np.ndarray], np.ndarray]:
+    """Function that blanks the keys of phrases that are not frequent, where ``frequent`` has the first ``bits`` bits of keys.
 
     It holds a Bloom filter of at most ``most_bits`` bits, however many phrases
     there are.  A rare phrase that passes only costs time, since every length is counted anew.
     """
-    width = max(15, min(most_bits.bit_length() - 1, (KEY_BITS * frequent.count()).bit_length()))
+    width = max(15, min(bits, most_bits.bit_length() - 1, (KEY_BITS * frequent.count()).bit_length()))
     mask = (1 << width) - 1
-    bits = frequent.select(F.explode(F.array(F.col("key").bitwiseAND(mask), F.shiftrightunsigned("key", 64 - width))).alias("bit"))
-    bitmaps = bits.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("number")).agg(
+    places = frequent.select(F.explode(F.array(F.col("key").bitwiseAND(mask), F.shiftrightunsigned("key", bits - width))).alias("bit"))
+    bitmaps = places.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("number")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bitmap")).toArrow()
     filled = np.zeros((1 << width) // 8, np.uint8)
     for number, bitmap in zip(bitmaps.column("number").to_pylist(), bitmaps.column("bitmap").to_pylist()):
@@ -230,7 +236,7 @@ def _semi_join(frequent: DataFrame, most_bits: int) -> Callable[[np.ndarray], np
 
     def keep(keys: np.ndarray) -> np.ndarray:
         table, found = shared.value, keys != 0
-        for bit in (keys & mask, (keys.view(np.uint64) >> np.uint64(64 - width)).view(np.int64)):
+        for bit in (_first_bits(keys, bits) & mask, _first_bits(keys, width)):
             found &= table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
         return np.where(found, keys, 0)
 
@@ -254,11 +260,10 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
         F.make_valid_utf8("phrase").alias("last"), "key", none.alias("head"), none.alias("tail")), "phrases")]
     relation = _texts(words.where("keys IS NOT NULL").select("keys"), _semi_join(tables[0], most_bits))
     for length in range(2, longest + 1):
-        groups = _grouped(relation, least)
-        keep = _semi_join(groups, most_bits)
+        keep = _semi_join(_grouped(relation, least), most_bits, GROUP_BITS)
         head = tables[-1].select(F.col("key").alias("head"), "lang", "phrase", "firsts")
         tail = tables[-1].select(F.col("key").alias("tail"), "lasts", "last")
-        tables.append(stored(groups.join(_parts(relation, keep), "key").join(head, "head").join(tail, "tail").select(
+        tables.append(stored(_counted(relation, keep, least).join(head, "head").join(tail, "tail").select(
             "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "n", F.concat("firsts", F.array("n")).alias("firsts"),
             F.concat("lasts", F.array("n")).alias("lasts"), "last", "key", "head", "tail"), "phrases"))
         if length < longest:

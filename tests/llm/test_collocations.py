@@ -87,3 +87,17 @@ def test_stored_phrases_take_no_room_for_rare_ones(spark):
     relation = spark.createDataFrame([(text,) for text in texts], "keys binary").coalesce(1)
     left = module._texts(relation, lambda keys: np.where(keys > 1, keys, 0)).collect()
     assert sorted(np.frombuffer(row.keys, np.int64).tolist() for row in left) == [[7, 0, 7, 8, 0], [8, 0]]
+
+
+def test_rare_phrases_of_a_frequent_group_are_dropped(documents, monkeypatch):
+    monkeypatch.setattr(module, "GROUP_BITS", 15)
+    pick = random.Random(8)
+    rows = [(i, " ".join(f"w{int(pick.paretovariate(0.6)) % 400}" for _ in range(80)), "web", "en") for i in range(300)]
+    got = collocations(documents(rows), longest=3, least=4)
+    assert sorted(map(tuple, got.collect())) == brute_force([(row[1], row[3]) for row in rows], 3, 4)
+
+
+def test_only_the_first_bits_of_phrases_are_counted_at_first(spark):
+    keys = np.array([1, 2, 3, 0, 1, 2, 0], np.int64)
+    relation = spark.createDataFrame([(keys.tobytes(),)], "keys binary")
+    assert [tuple(row) for row in module._grouped(relation, 2).collect()] == [(int(merged(keys).view(np.uint64)[0]) >> 32,)]
